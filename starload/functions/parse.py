@@ -57,7 +57,7 @@ def parse_charge(c: str | Column, type_: str = "decimal(18,2)") -> Column:
 def parse_yyyymmdd(c: str | Column) -> Column:
     """yyyyMMdd text (or int) as a date; null when it is not a real calendar day."""
     s = col_(c).cast("string")
-    return F.when(s.rlike(DATE8_PATTERN), F.try_to_date(s, F.lit("yyyyMMdd")))
+    return F.when(s.rlike(DATE8_PATTERN), F.try_to_date(s, "yyyyMMdd"))
 
 
 def file_date(path: str | Column) -> Column:
@@ -68,7 +68,7 @@ def file_date(path: str | Column) -> Column:
 def date_plus_clock(d: str | Column, hhmmss: str | Column) -> Column:
     """Timestamp (no zone) from a date and an HH:mm:ss text."""
     d, t = col_(d), col_(hhmmss)
-    return F.make_timestamp_ntz(
+    return F.try_make_timestamp_ntz(
         F.year(d), F.month(d), F.dayofmonth(d),
         F.substring(t, 1, 2).cast("int"), F.substring(t, 4, 2).cast("int"),
         F.substring(t, 7, 2).cast("int"))
@@ -77,7 +77,7 @@ def date_plus_clock(d: str | Column, hhmmss: str | Column) -> Column:
 def packed_datetime(run_date: str | Column, run_time: str | Column) -> Column:
     """Scheduler run stamp: yyyyMMdd and HHmmss integers (no leading zeros) to a timestamp."""
     d, t = col_(run_date), col_(run_time)
-    return F.make_timestamp_ntz(
+    return F.try_make_timestamp_ntz(
         F.floor(d / 10000).cast("int"), (F.floor(d / 100) % 100).cast("int"), (d % 100).cast("int"),
         F.floor(t / 10000).cast("int"), (F.floor(t / 100) % 100).cast("int"), (t % 100).cast("int"))
 
