@@ -289,3 +289,258 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
         part = spark.sql(f"SELECT '{name}' AS view_name, COUNT(*) AS row_count FROM {name}")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# --- reference SQL (DuckDB dialect) ------------------------------------------------------
+# Independent statements of what the jobs above return, written over the source
+# tables registered as views under their own names. Tests compare each job with its
+# statement.
+
+_DIM_KEYS_SQL = """
+dc AS (SELECT *, CAST(row_number() OVER (ORDER BY clinic_id) AS INT) AS clinic_key FROM clinics),
+dd AS (SELECT *, CAST(row_number() OVER (ORDER BY doctor_id) AS INT) AS doctor_key FROM (
+        SELECT DISTINCT doctor_id, first_name || ' ' || last_name AS doctor_full_name
+        FROM doctors UNION ALL SELECT -1, 'No Doctor')),
+dp AS (SELECT *, CAST(row_number() OVER (ORDER BY patient_id) AS INT) AS patient_key,
+              substring(fname || ' ' || lname, 1, 100) AS patient_full_name FROM patients),
+dpr AS (SELECT *, CAST(row_number() OVER (ORDER BY procedure_id) AS INT) AS procedure_key
+        FROM procedure_catalog),
+ds AS (SELECT *, CAST(row_number() OVER (ORDER BY shift_id) AS INT) AS shift_key FROM shifts)
+"""
+
+CONFORM_CLINICS_SQL = """
+SELECT clinic_id, clinic_name, city AS clinic_city, state AS clinic_state, zip AS clinic_zip
+FROM clinics
+"""
+
+CONFORM_DOCTORS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT doctor_id, first_name || ' ' || last_name AS doctor_full_name,
+         email_address AS doctor_email_address, trim(city) AS doctor_city,
+         CASE WHEN length(trim(state)) > 2 THEN '(ERROR) ' || trim(state) ELSE trim(state) END
+           AS doctor_state,
+         zip AS doctor_zip
+  FROM doctors
+  UNION ALL SELECT -1, 'No Doctor', 'N/A', 'N/A', 'N/A', '0')
+"""
+
+CONFORM_SHIFTS_SQL = "SELECT shift_id, shift_start, shift_end FROM shifts"
+
+CONFORM_PROCEDURES_SQL = """
+SELECT procedure_id, procedure_name, procedure_desc, charge AS procedure_charge
+FROM procedure_catalog
+"""
+
+CONFORM_PATIENTS_SQL = """
+SELECT patient_id, substring(fname || ' ' || lname, 1, 100) AS patient_full_name,
+       city AS patient_city, state AS patient_state, zip_code AS patient_zip_code
+FROM patients
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+SELECT patient_id, CAST(1000 + dense_rank() OVER (ORDER BY patient_id) AS BIGINT) AS surrogate_key
+FROM (SELECT DISTINCT patient_id FROM patients)
+"""
+
+FACT_VISITS_SQL = "WITH " + _DIM_KEYS_SQL + """
+SELECT v.visit_id AS visit_key,
+       CAST(date_diff('day', DATE '2000-01-01', CAST(v.visit_ts AS DATE)) + 1 AS INT) AS date_key,
+       dc.clinic_key, dp.patient_key,
+       COALESCE(dd.doctor_key, (SELECT doctor_key FROM dd WHERE doctor_id = -1)) AS doctor_key,
+       dpr.procedure_key, v.charge AS procedure_visit_charge
+FROM visits v
+JOIN dp ON dp.patient_id = v.patient_id
+JOIN dc ON dc.clinic_id = (v.clinic - v.clinic % 100) // 100
+JOIN dpr ON dpr.procedure_id = v.procedure_id
+LEFT JOIN dd ON dd.doctor_id = v.doctor_id
+WHERE CAST(v.visit_ts AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+"""
+
+DROPPED_FACT_VISITS_SQL = """
+SELECT visit_id, CASE
+    WHEN visit_ts IS NULL OR CAST(visit_ts AS DATE) NOT BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+      THEN 'outside_calendar'
+    WHEN NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = v.patient_id)
+      THEN 'no_current_patient'
+    WHEN NOT EXISTS (SELECT 1 FROM clinics c WHERE c.clinic_id = (v.clinic - v.clinic % 100) // 100)
+      THEN 'unknown_clinic'
+    WHEN NOT EXISTS (SELECT 1 FROM procedure_catalog r WHERE r.procedure_id = v.procedure_id)
+      THEN 'unknown_procedure' END AS reason
+FROM visits v
+WHERE visit_ts IS NULL OR CAST(visit_ts AS DATE) NOT BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+   OR NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = v.patient_id)
+   OR NOT EXISTS (SELECT 1 FROM clinics c WHERE c.clinic_id = (v.clinic - v.clinic % 100) // 100)
+   OR NOT EXISTS (SELECT 1 FROM procedure_catalog r WHERE r.procedure_id = v.procedure_id)
+"""
+
+FACT_DOCTOR_SHIFTS_SQL = "WITH " + _DIM_KEYS_SQL + """
+SELECT s.doctor_shift_id,
+       CAST(date_diff('day', DATE '2000-01-01', CAST(s.shift_date AS DATE)) + 1 AS INT) AS shift_date_key,
+       dc.clinic_key, ds.shift_key, dd.doctor_key,
+       CAST(CASE WHEN h > 0 THEN h ELSE h + 24 END AS INT) AS hours_worked
+FROM doctor_shifts s
+JOIN dc ON dc.clinic_id = s.clinic_id
+JOIN ds ON ds.shift_id = s.shift_id
+JOIN dd ON dd.doctor_id = s.doctor_id,
+LATERAL (SELECT CAST(split_part(ds.shift_end, ':', 1) AS INT)
+              - CAST(split_part(ds.shift_start, ':', 1) AS INT) AS h)
+WHERE s.shift_date = date_trunc('day', s.shift_date)
+  AND CAST(s.shift_date AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+"""
+
+_VISIT_REPORT_BODY = """
+FROM visits v
+JOIN dp ON dp.patient_id = v.patient_id
+JOIN dc ON dc.clinic_id = (v.clinic - v.clinic % 100) // 100
+JOIN dpr ON dpr.procedure_id = v.procedure_id
+LEFT JOIN dd ON dd.doctor_id = v.doctor_id
+WHERE CAST(v.visit_ts AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+"""
+
+REPORT_PATIENT_VISITS_SQL = "WITH " + _DIM_KEYS_SQL + """
+SELECT strftime(CAST(v.visit_ts AS DATE), '%Y-%m-%d') AS visit_date, dc.clinic_name,
+       dc.city AS clinic_city, dc.state AS clinic_state, dpr.procedure_name, dpr.procedure_desc,
+       dp.patient_full_name, COALESCE(dd.doctor_full_name,
+         CASE WHEN dd.doctor_id IS NULL THEN 'No Doctor' END) AS doctor_full_name,
+       v.charge AS procedure_visit_charge
+""" + _VISIT_REPORT_BODY
+
+REPORT_PATIENT_VISITS_EXPORT_SQL = "WITH " + _DIM_KEYS_SQL + """
+SELECT strftime(CAST(v.visit_ts AS DATE), '%Y-%m-%d') AS visit_date, dc.clinic_name,
+       dc.city AS clinic_city, dc.state AS clinic_state, dpr.procedure_name,
+       dp.patient_full_name, dp.city AS patient_city, dp.state AS patient_state,
+       COALESCE(dd.doctor_full_name,
+         CASE WHEN dd.doctor_id IS NULL THEN 'No Doctor' END) AS doctor_full_name,
+       v.charge AS procedure_visit_charge
+""" + _VISIT_REPORT_BODY
+
+REPORT_DOCTOR_SHIFTS_SQL = "WITH " + _DIM_KEYS_SQL + """
+SELECT strftime(CAST(s.shift_date AS DATE), '%Y-%m-%d') AS shift_date, dc.clinic_name,
+       dc.city AS clinic_city, dc.state AS clinic_state, ds.shift_id, ds.shift_start,
+       ds.shift_end, dd.doctor_full_name,
+       CAST(CASE WHEN h > 0 THEN h ELSE h + 24 END AS INT) AS hours_worked
+FROM doctor_shifts s
+JOIN dc ON dc.clinic_id = s.clinic_id
+JOIN ds ON ds.shift_id = s.shift_id
+JOIN dd ON dd.doctor_id = s.doctor_id,
+LATERAL (SELECT CAST(split_part(ds.shift_end, ':', 1) AS INT)
+              - CAST(split_part(ds.shift_start, ':', 1) AS INT) AS h)
+WHERE s.shift_date = date_trunc('day', s.shift_date)
+  AND CAST(s.shift_date AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+"""
+
+CLINIC_DAILY_CHARGES_SQL = "WITH r AS (" + REPORT_PATIENT_VISITS_SQL + """)
+SELECT visit_date, clinic_name, COUNT(*) AS visits,
+       CAST(SUM(procedure_visit_charge) AS DECIMAL(29,4)) AS total_charge
+FROM r GROUP BY visit_date, clinic_name
+"""
+
+DOCTOR_HOURS_BY_MONTH_SQL = """
+SELECT s.doctor_id, CAST(year(s.shift_date) * 100 + month(s.shift_date) AS INT) AS month_id,
+       COUNT(*) AS shifts,
+       CAST(SUM(CASE WHEN h > 0 THEN h ELSE h + 24 END) AS BIGINT) AS hours
+FROM doctor_shifts s
+JOIN clinics c ON c.clinic_id = s.clinic_id
+JOIN shifts sh ON sh.shift_id = s.shift_id
+JOIN doctors d ON d.doctor_id = s.doctor_id,
+LATERAL (SELECT CAST(split_part(sh.shift_end, ':', 1) AS INT)
+              - CAST(split_part(sh.shift_start, ':', 1) AS INT) AS h)
+WHERE s.shift_date = date_trunc('day', s.shift_date)
+  AND CAST(s.shift_date AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+GROUP BY 1, 2
+"""
+
+VISITS_WITHOUT_SHIFT_SQL = """
+SELECT v.visit_id, v.doctor_id, CAST((v.clinic - v.clinic % 100) // 100 AS INT) AS clinic_id,
+       CAST(v.visit_ts AS DATE) AS visit_date
+FROM visits v
+WHERE v.doctor_id IS NOT NULL AND v.visit_ts IS NOT NULL
+  AND EXISTS (SELECT 1 FROM doctors d WHERE d.doctor_id = v.doctor_id)
+  AND EXISTS (SELECT 1 FROM clinics c WHERE c.clinic_id = (v.clinic - v.clinic % 100) // 100)
+  AND NOT EXISTS (SELECT 1 FROM doctor_shifts s
+                  WHERE s.doctor_id = v.doctor_id
+                    AND s.clinic_id = (v.clinic - v.clinic % 100) // 100
+                    AND CAST(s.shift_date AS DATE) = CAST(v.visit_ts AS DATE))
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT * FROM (
+  SELECT 'visits' AS table_name, 'patient_id' AS column_name, CAST(patient_id AS BIGINT) AS id_value,
+         COUNT(*) AS row_count FROM visits
+  WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients) GROUP BY 3
+  UNION ALL
+  SELECT 'visits', 'doctor_id', doctor_id, COUNT(*) FROM visits
+  WHERE doctor_id IS NOT NULL AND doctor_id NOT IN (SELECT doctor_id FROM doctors) GROUP BY 3
+  UNION ALL
+  SELECT 'visits', 'procedure_id', procedure_id, COUNT(*) FROM visits
+  WHERE procedure_id IS NOT NULL
+    AND procedure_id NOT IN (SELECT procedure_id FROM procedure_catalog) GROUP BY 3
+  UNION ALL
+  SELECT 'visits', 'clinic', (clinic - clinic % 100) // 100, COUNT(*) FROM visits
+  WHERE clinic IS NOT NULL
+    AND (clinic - clinic % 100) // 100 NOT IN (SELECT clinic_id FROM clinics) GROUP BY 3
+  UNION ALL
+  SELECT 'doctor_shifts', 'clinic_id', clinic_id, COUNT(*) FROM doctor_shifts
+  WHERE clinic_id IS NOT NULL AND clinic_id NOT IN (SELECT clinic_id FROM clinics) GROUP BY 3
+  UNION ALL
+  SELECT 'doctor_shifts', 'shift_id', shift_id, COUNT(*) FROM doctor_shifts
+  WHERE shift_id IS NOT NULL AND shift_id NOT IN (SELECT shift_id FROM shifts) GROUP BY 3
+  UNION ALL
+  SELECT 'doctor_shifts', 'doctor_id', doctor_id, COUNT(*) FROM doctor_shifts
+  WHERE doctor_id IS NOT NULL AND doctor_id NOT IN (SELECT doctor_id FROM doctors) GROUP BY 3)
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT 'visits' AS table_name, MIN(visit_id) AS first_id, COUNT(*) AS group_size
+FROM visits GROUP BY visit_ts, clinic, patient_id, doctor_id, procedure_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'doctor_shifts', MIN(doctor_shift_id), COUNT(*)
+FROM doctor_shifts GROUP BY shift_date, clinic_id, shift_id, doctor_id HAVING COUNT(*) > 1
+"""
+
+CHECK_NOT_NULL_SQL = """
+WITH c AS (""" + CONFORM_CLINICS_SQL + """), d AS (""" + CONFORM_DOCTORS_SQL + """),
+     r AS (""" + CONFORM_PROCEDURES_SQL + """), s AS (""" + CONFORM_SHIFTS_SQL + """),
+     p AS (""" + CONFORM_PATIENTS_SQL + """)
+SELECT 'dim_clinics' AS table_name, col AS column_name, CAST(id AS BIGINT) AS natural_id FROM (
+  SELECT clinic_id AS id, 'clinic_id' AS col, clinic_id IS NULL AS bad FROM c UNION ALL
+  SELECT clinic_id, 'clinic_name', clinic_name IS NULL FROM c UNION ALL
+  SELECT clinic_id, 'clinic_city', clinic_city IS NULL FROM c UNION ALL
+  SELECT clinic_id, 'clinic_state', clinic_state IS NULL FROM c UNION ALL
+  SELECT clinic_id, 'clinic_zip', clinic_zip IS NULL FROM c) WHERE bad
+UNION ALL SELECT 'dim_doctors', col, id FROM (
+  SELECT doctor_id AS id, 'doctor_id' AS col, doctor_id IS NULL AS bad FROM d UNION ALL
+  SELECT doctor_id, 'doctor_full_name', doctor_full_name IS NULL FROM d UNION ALL
+  SELECT doctor_id, 'doctor_email_address', doctor_email_address IS NULL FROM d UNION ALL
+  SELECT doctor_id, 'doctor_city', doctor_city IS NULL FROM d UNION ALL
+  SELECT doctor_id, 'doctor_state', doctor_state IS NULL FROM d UNION ALL
+  SELECT doctor_id, 'doctor_zip', doctor_zip IS NULL FROM d) WHERE bad
+UNION ALL SELECT 'dim_procedures', col, id FROM (
+  SELECT procedure_id AS id, 'procedure_id' AS col, procedure_id IS NULL AS bad FROM r UNION ALL
+  SELECT procedure_id, 'procedure_name', procedure_name IS NULL FROM r UNION ALL
+  SELECT procedure_id, 'procedure_desc', procedure_desc IS NULL FROM r UNION ALL
+  SELECT procedure_id, 'procedure_charge', procedure_charge IS NULL FROM r) WHERE bad
+UNION ALL SELECT 'dim_shifts', col, id FROM (
+  SELECT shift_id AS id, 'shift_id' AS col, shift_id IS NULL AS bad FROM s UNION ALL
+  SELECT shift_id, 'shift_start', shift_start IS NULL FROM s UNION ALL
+  SELECT shift_id, 'shift_end', shift_end IS NULL FROM s) WHERE bad
+UNION ALL SELECT 'dim_patients', col, id FROM (
+  SELECT patient_id AS id, 'patient_id' AS col, patient_id IS NULL AS bad FROM p UNION ALL
+  SELECT patient_id, 'patient_full_name', patient_full_name IS NULL FROM p UNION ALL
+  SELECT patient_id, 'patient_city', patient_city IS NULL FROM p UNION ALL
+  SELECT patient_id, 'patient_state', patient_state IS NULL FROM p UNION ALL
+  SELECT patient_id, 'patient_zip_code', patient_zip_code IS NULL FROM p) WHERE bad
+"""
+
+WAREHOUSE_ROW_COUNTS_SQL = """
+SELECT 1 AS sort_col, 'dim_dates' AS table_name,
+       CAST(date_diff('day', DATE '2000-01-01', DATE '2030-12-31') + 1 AS BIGINT) AS row_count
+UNION ALL SELECT 2, 'dim_clinics', COUNT(*) FROM clinics
+UNION ALL SELECT 3, 'dim_doctors', COUNT(*) FROM (""" + CONFORM_DOCTORS_SQL + """)
+UNION ALL SELECT 4, 'dim_patients', COUNT(*) FROM patients
+UNION ALL SELECT 5, 'dim_procedures', COUNT(*) FROM procedure_catalog
+UNION ALL SELECT 6, 'dim_shifts', COUNT(*) FROM shifts
+UNION ALL SELECT 7, 'fact_doctor_shifts', COUNT(*) FROM (""" + FACT_DOCTOR_SHIFTS_SQL + """)
+UNION ALL SELECT 8, 'fact_visits', COUNT(*) FROM (""" + FACT_VISITS_SQL + """)
+UNION ALL SELECT 9, 'etl_log', COUNT(*) FROM etl_log
+"""
