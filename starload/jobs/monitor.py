@@ -92,3 +92,81 @@ def main_dashboard(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return mon.dashboard(mon.job_history(t.jobs, t.job_runs), t.etl_log,
                          warehouse_row_counts(spark, root))
+
+
+# --- reference SQL (DuckDB dialect) ------------------------------------------------------
+
+_HISTORY_SQL = """
+SELECT r.instance_id, j.job_name, r.step_name, r.step_id,
+       make_timestamp(r.run_date // 10000, (r.run_date // 100) % 100, r.run_date % 100,
+                      r.run_time // 10000, (r.run_time // 100) % 100, r.run_time % 100)
+         AS run_datetime,
+       CAST((r.run_duration // 10000) * 3600 + ((r.run_duration // 100) % 100) * 60
+            + r.run_duration % 100 AS INT) AS run_duration_seconds,
+       CASE WHEN r.run_status = 1 THEN 'Success' ELSE 'Failure' END AS run_status,
+       r.run_duration AS run_duration_raw
+FROM job_runs r JOIN jobs j ON j.job_id = r.job_id
+"""
+
+FORMAT_ETL_LOG_SQL = """
+SELECT etl_log_id, strftime(etl_ts, '%A, %B %-d, %Y') AS etl_date,
+       strftime(etl_ts, '%H:%M') AS etl_time, etl_action, etl_message
+FROM etl_log
+"""
+
+LATEST_LOG_ENTRIES_SQL = """
+SELECT etl_log_id, etl_ts, etl_action, etl_message FROM etl_log
+WHERE etl_action = 'sync_fact_visits'
+  AND CAST(etl_ts AS DATE) = (SELECT max(CAST(etl_ts AS DATE)) FROM etl_log)
+"""
+
+LOG_BY_DATE_TIME_SQL = """
+SELECT CAST(etl_ts AS DATE) AS etl_date, strftime(etl_ts, '%H:%M') AS etl_time,
+       list({'etl_log_id': etl_log_id, 'etl_action': etl_action, 'etl_message': etl_message}
+            ORDER BY etl_log_id) AS entries
+FROM etl_log GROUP BY 1, 2
+"""
+
+APPEND_LOG_SQL = """
+SELECT etl_log_id, etl_ts, etl_action, etl_message FROM etl_log
+UNION ALL SELECT (SELECT max(etl_log_id) FROM etl_log) + 1, TIMESTAMP '2025-01-02 01:00:00',
+                 'sync_fact_visits', 'Success'
+UNION ALL SELECT (SELECT max(etl_log_id) FROM etl_log) + 2, TIMESTAMP '2025-01-02 01:00:00',
+                 'sync_fact_doctor_shifts', 'Error: duplicate key'
+"""
+
+JOB_HISTORY_SQL = """
+SELECT instance_id, job_name, step_name, run_datetime, run_duration_seconds, run_status,
+       run_duration_raw FROM (""" + _HISTORY_SQL + ")"
+
+JOB_RUNS_BY_STATUS_SQL = """
+SELECT instance_id, job_name, step_name, run_datetime, run_duration_seconds, run_status
+FROM (""" + _HISTORY_SQL + ") WHERE run_status = 'Failure'"
+
+TOP_JOB_RUNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY job_name, run_datetime DESC, instance_id DESC) AS INT)
+         AS position, instance_id, job_name, step_name, run_datetime, run_duration_seconds,
+       run_status
+FROM (""" + _HISTORY_SQL + """)
+QUALIFY position <= 100000
+"""
+
+RUN_SUCCESS_BY_TIME_SQL = """
+SELECT job_name, run_datetime, COUNT(*) AS steps,
+       COUNT(*) FILTER (WHERE run_status = 'Success') AS successes,
+       COUNT(*) FILTER (WHERE run_status = 'Success') = COUNT(*) AS all_succeeded
+FROM (""" + _HISTORY_SQL + ") GROUP BY 1, 2"
+
+NIGHTLY_LOAD_STATUS_SQL = """
+WITH d AS (
+  SELECT try_strptime(CAST(run_date AS VARCHAR), '%Y%m%d')::DATE AS run_date FROM job_runs
+  UNION SELECT CAST(etl_ts AS DATE) FROM etl_log WHERE etl_ts IS NOT NULL)
+SELECT d.run_date,
+  (SELECT COUNT(*) FROM job_runs r WHERE try_strptime(CAST(r.run_date AS VARCHAR), '%Y%m%d')::DATE
+     = d.run_date AND r.step_id = 0) AS job_outcomes,
+  (SELECT COUNT(*) FROM job_runs r WHERE try_strptime(CAST(r.run_date AS VARCHAR), '%Y%m%d')::DATE
+     = d.run_date AND r.step_id > 0 AND r.run_status = 0) AS failed_steps,
+  (SELECT COUNT(*) FROM etl_log e WHERE CAST(e.etl_ts AS DATE) = d.run_date
+     AND e.etl_message IS NOT NULL AND e.etl_message <> 'Success') AS log_errors
+FROM d WHERE d.run_date IS NOT NULL
+"""
