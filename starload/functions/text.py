@@ -63,12 +63,14 @@ def mark_deleted(c: str | Column) -> Column:
 
 def file_name(path: str | Column) -> Column:
     """Last segment of a '/'-separated path."""
-    return F.regexp_extract(col_(path), r"([^/]*)$", 1)
+    return F.substring_index(col_(path), "/", -1)
 
 
 def parent_dir(path: str | Column) -> Column:
-    """Name of the directory that holds the file, as written in the path."""
-    return F.regexp_extract(col_(path), r"([^/]*)/[^/]*$", 1)
+    """Name of the directory that holds the file, as written in the path ('' if none)."""
+    p = col_(path)
+    return F.when(F.instr(p, "/") > 0,
+                  F.substring_index(F.substring_index(p, "/", -2), "/", 1)).otherwise(F.lit(""))
 
 
 def feed_of(path: str | Column) -> Column:

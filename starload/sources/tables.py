@@ -4,6 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A table at least this large (bytes on disk) that the scan reads in fewer splits
+# than the cluster has cores is spread over all cores before any row-level work.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _size_on_disk(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def spread(df: DataFrame, size_bytes: int) -> DataFrame:
+    """Round-robin a scan over all cores when it arrives in too few splits.
+
+    A large table stored as one file with one row group is read by a single task;
+    everything up to the first shuffle would then run on one core. Tables that
+    already arrive in enough splits (the normal case at scale) are left alone, so
+    no shuffle is added there.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if size_bytes >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 
 class Tables:
     """Lazy access to ``<root>/<name>.parquet`` tables, each read once per instance.
@@ -19,7 +45,9 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+            path = f"{self.root}/{name}.parquet"
+            df = self.spark.read.parquet(path)
+            self._cache[name] = spread(df, _size_on_disk(self.spark, path))
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
