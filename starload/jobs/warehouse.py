@@ -6,6 +6,8 @@ lazy DataFrame. Dimensions are a first load (keys 1.. in ascending natural ID).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -544,3 +546,15 @@ UNION ALL SELECT 7, 'fact_doctor_shifts', COUNT(*) FROM (""" + FACT_DOCTOR_SHIFT
 UNION ALL SELECT 8, 'fact_visits', COUNT(*) FROM (""" + FACT_VISITS_SQL + """)
 UNION ALL SELECT 9, 'etl_log', COUNT(*) FROM etl_log
 """
+
+
+# Day the stand-alone warehouse refresh runs as.
+REFRESH_AS_OF = dt.date(2025, 1, 1)
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Run a first warehouse refresh into a fresh folder and report its table sizes."""
+    from starload.plans.loads import refresh_warehouse as refresh
+    from starload.session import new_work_dir
+    out = refresh(spark, Tables(spark, root), new_work_dir(spark, "warehouse"), REFRESH_AS_OF)
+    return row_counts(out, WAREHOUSE_TABLES)

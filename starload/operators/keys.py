@@ -3,9 +3,10 @@
 ``row_number()`` over an unpartitioned window sends every row to one task. Here the
 rows are range-partitioned on the ordering columns instead: partition *i* holds only
 keys below those of partition *i + 1*. Each partition is sorted locally and numbers
-its rows; a tiny per-partition count table turns into offsets with a running sum, and
-a broadcast join adds each partition's offset. The keys depend only on the ordering,
-never on how the input happened to be partitioned.
+its rows; the numbered partitions are checkpointed once, a tiny per-partition count
+table turns into offsets with a running sum, and a broadcast join adds each
+partition's offset. The keys depend only on the ordering, never on how the input
+happened to be partitioned.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.session import checkpoint_root
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -31,10 +34,15 @@ def assign_keys(df: DataFrame, order_by: list[str | Column], key_col: str,
     """
     n = num_partitions or _num_partitions(df)
     order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           .bitwiseAND(F.lit((1 << _POS_BITS) - 1))))
+    # The counts and the rows must come from one evaluation: an input that leaves a
+    # shuffle in arbitrary order can sample different range bounds each time it is
+    # computed. A reliable checkpoint (shared storage) pins the numbered partitions.
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
