@@ -268,7 +268,7 @@ def row_counts(frames: dict[str, DataFrame], order: list[str]) -> DataFrame:
 
 def warehouse_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every warehouse table in display order, zero when empty."""
-    return row_counts(warehouse_tables(spark, root), WAREHOUSE_TABLES)
+    return row_counts(warehouse_tables(spark, root), WAREHOUSE_TABLES).orderBy("sort_col")
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:

@@ -32,14 +32,17 @@ def format_log(log: DataFrame) -> DataFrame:
         "etl_action", "etl_message")
 
 
-def latest_log(log: DataFrame, action: str) -> DataFrame:
+def latest_log(log: DataFrame, action: str, compat: bool = False) -> DataFrame:
     """One action's entries on the latest calendar date found anywhere in the log.
 
-    The latest date is a one-row aggregate, joined back by broadcast.
+    The latest date is a one-row aggregate, joined back by broadcast. With
+    ``compat=True`` "latest" is the greatest long English date *text* (so it orders
+    by weekday name), reproducing dashboards built on the formatted column.
     """
-    latest = log.agg(F.max(F.to_date("etl_ts")).alias("_latest"))
-    hits = log.where(F.col("etl_action") == action)
-    return (hits.join(F.broadcast(latest), F.to_date(hits["etl_ts"]) == F.col("_latest"))
+    day = F.date_format("etl_ts", LOG_DATE_FORMAT) if compat else F.to_date("etl_ts")
+    latest = log.agg(F.max(day).alias("_latest"))
+    hits = log.where(F.col("etl_action") == action).withColumn("_day", day)
+    return (hits.join(F.broadcast(latest), F.col("_day") == F.col("_latest"))
             .select("etl_log_id", "etl_ts", "etl_action", "etl_message"))
 
 

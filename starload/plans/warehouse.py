@@ -191,9 +191,26 @@ FACT_VISIT_COLUMNS = ["visit_key", "date_key", "clinic_key", "patient_key", "doc
                       "procedure_key", "procedure_visit_charge"]
 
 
-def fact_visits(visits: DataFrame, dims: Dimensions, patient_versions: str = "current") -> DataFrame:
-    """The visit fact: one row per visit that resolves all required members."""
-    return visit_star(visits, dims, patient_versions).select(*FACT_VISIT_COLUMNS)
+def fact_visits(visits: DataFrame, dims: Dimensions, patient_versions: str = "current",
+                compat: bool = False) -> DataFrame:
+    """The visit fact: one row per visit that resolves all required members.
+
+    With ``compat=True`` the clinic, patient, doctor and procedure key columns hold
+    the natural IDs instead of surrogates (a null doctor stores the unknown member's
+    surrogate, an unknown doctor ID passes through), as legacy warehouses did.
+    """
+    if not compat:
+        return visit_star(visits, dims, patient_versions).select(*FACT_VISIT_COLUMNS)
+    ids = visits.select(F.col("visit_id").cast("bigint").alias("_vid"),
+                        clinic_code_id("clinic").alias("_cid"), "patient_id", "doctor_id",
+                        "procedure_id")
+    star = visit_star(visits, dims, patient_versions)
+    joined = star.join(ids, star["visit_key"] == ids["_vid"])
+    return joined.select(
+        "visit_key", "date_key", F.col("_cid").alias("clinic_key"),
+        F.col("patient_id").cast("int").alias("patient_key"),
+        F.coalesce(F.col("doctor_id"), unknown_doctor_key(dims.doctors)).cast("int").alias("doctor_key"),
+        F.col("procedure_id").cast("int").alias("procedure_key"), "procedure_visit_charge")
 
 
 def dropped_fact_visits(visits: DataFrame, dims: Dimensions) -> DataFrame:
@@ -282,11 +299,31 @@ def _visit_report_frame(fact: DataFrame, dims: Dimensions, patients_joined: bool
     return r.withColumn("visit_date", _iso_date(dims.calendar, "date_key"))
 
 
-def report_patient_visits(fact: DataFrame, dims: Dimensions) -> DataFrame:
-    """One row per visit fact with date, clinic, procedure, patient, doctor and charge."""
+def report_patient_visits(fact: DataFrame, dims: Dimensions, compat: bool = False) -> DataFrame:
+    """One row per visit fact with date, clinic, procedure, patient, doctor and charge.
+
+    With ``compat=True`` the fact's key columns are read as natural IDs (see
+    :func:`fact_visits`) and joined to the dimensions' IDs, so a patient with several
+    versions repeats the visit once per version.
+    """
+    if compat:
+        fact = _natural_to_surrogate(fact, dims)
     return _visit_report_frame(fact, dims, False).select(*REPORT_VISIT_COLUMNS)
 
 
+def _natural_to_surrogate(fact: DataFrame, dims: Dimensions) -> DataFrame:
+    """Join natural-ID key columns to every dimension row carrying that ID."""
+    pairs = [("clinic_key", dims.clinics, "clinic_id"), ("patient_key", dims.patients, "patient_id"),
+             ("doctor_key", dims.doctors, "doctor_id"), ("procedure_key", dims.procedures,
+                                                         "procedure_id")]
+    out = fact
+    for key, dim, id_col in pairs:
+        m = dim.select(F.col(id_col).cast("bigint").alias("_nat"), F.col(key).alias("_sur"))
+        out = (out.join(m, out[key].cast("bigint") == m["_nat"], "inner")
+               .drop(key, "_nat").withColumnRenamed("_sur", key))
+    return out
+
+
 def report_patient_visits_export(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Export variant: no procedure description; patient city and state added."""
     return _visit_report_frame(fact, dims, False).select(*EXPORT_VISIT_COLUMNS)

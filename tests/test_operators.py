@@ -140,3 +140,43 @@ def test_insert_only_ignores_known_and_keeps_earliest_repeat(spark):
     assert rows == [(10, 200, Decimal(5)), (11, 300, Decimal(6))]
     again = ing.insert_new_visits(out, resolved)
     assert again.count() == 2
+
+
+LOG = "etl_log_id bigint, etl_ts timestamp_ntz, etl_action string, etl_message string"
+
+
+def test_latest_log_by_real_date_or_by_text(spark):
+    from starload.plans.monitor import latest_log
+    log = spark.createDataFrame([
+        (1, dt.datetime(2022, 3, 9, 1, 0), "load", "Success"),      # a Wednesday
+        (2, dt.datetime(2022, 3, 14, 1, 0), "load", "Success"),     # a Monday
+        (3, dt.datetime(2022, 3, 14, 2, 0), "other", "Success")], LOG)
+    assert [r.etl_log_id for r in latest_log(log, "load").collect()] == [2]
+    assert [r.etl_log_id for r in latest_log(log, "load", compat=True).collect()] == [1]
+
+
+def test_report_joins_one_version_unless_compat(spark):
+    from starload.plans import warehouse as wh
+    clinics = spark.createDataFrame([(1, 2, "North", "Salem", "OR", "97301")],
+                                    "clinic_key int, clinic_id int, clinic_name string, "
+                                    "clinic_city string, clinic_state string, clinic_zip string")
+    doctors = spark.createDataFrame([(1, -1, "No Doctor", "N/A", "N/A", "N/A", "0"),
+                                     (2, 7, "Dee Fay", None, None, None, None)],
+                                    "doctor_key int, doctor_id int, doctor_full_name string, "
+                                    "doctor_email_address string, doctor_city string, "
+                                    "doctor_state string, doctor_zip string")
+    procs = spark.createDataFrame([(1, 4, "Exam", "Exam", Decimal(10))],
+                                  "procedure_key int, procedure_id int, procedure_name string, "
+                                  "procedure_desc string, procedure_charge decimal(19,4)")
+    shifts = spark.createDataFrame([], "shift_key int, shift_id int, shift_start string, shift_end string")
+    patients = spark.createDataFrame([
+        (1, 9, "Ann Lee", "Bend", "OR", "1", dt.date(2023, 1, 1), dt.date(2024, 1, 1), 0),
+        (2, 9, "Ann Lee", "Salem", "OR", "1", dt.date(2024, 1, 1), None, 1)], PDIM.replace(
+            "patient_city string", "patient_full_name string, patient_city string, "
+            "patient_state string, patient_zip_code string"))
+    dims = wh.Dimensions(clinics, doctors, procs, shifts, patients)
+    visits = spark.createDataFrame([(5, dt.datetime(2024, 2, 1, 9), 250, 9, 7, 4, Decimal(12))], VISITS)
+    assert wh.report_patient_visits(wh.fact_visits(visits, dims), dims).count() == 1
+    legacy = wh.fact_visits(visits, dims, compat=True)
+    assert legacy.first().patient_key == 9 and legacy.first().clinic_key == 2
+    assert wh.report_patient_visits(legacy, dims, compat=True).count() == 2
