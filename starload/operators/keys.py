@@ -6,7 +6,8 @@ keys below those of partition *i + 1*. Each partition is sorted locally and numb
 its rows; the numbered partitions are checkpointed once, a tiny per-partition count
 table turns into offsets with a running sum, and a broadcast join adds each
 partition's offset. The keys depend only on the ordering, never on how the input
-happened to be partitioned.
+happened to be partitioned. Inputs proven to hold at most ``SMALL_ROWS`` rows (most
+dimensions) are numbered by one bounded window task instead.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from starload.session import checkpoint_root
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
+# Inputs with at most this many rows (checked) are numbered by one bounded task.
+SMALL_ROWS = 100_000
+
 
 def _num_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -32,8 +36,13 @@ def assign_keys(df: DataFrame, order_by: list[str | Column], key_col: str,
     ``start`` is the current maximum key; it may be an int or a column of a one-row
     frame already broadcast into the plan. Null ordering values sort first.
     """
-    n = num_partitions or _num_partitions(df)
     order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if num_partitions is None and df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+        # Proven small: one bounded task numbers every row, no repartitioning needed.
+        return df.withColumn(key_col, (start_col + F.row_number().over(Window.orderBy(*order)))
+                             .cast("bigint"))
+    n = num_partitions or _num_partitions(df)
     checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
@@ -48,7 +57,6 @@ def assign_keys(df: DataFrame, order_by: list[str | Column], key_col: str,
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     keyed = ranged.join(F.broadcast(offsets), "_part").withColumn(
         key_col,
         (start_col + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("bigint"))
