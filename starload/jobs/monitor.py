@@ -33,6 +33,12 @@ def latest_log_entries(spark: SparkSession, root: str) -> DataFrame:
     return mon.latest_log(Tables(spark, root).etl_log, LATEST_LOG_ACTION)
 
 
+def latest_log_entries_by_text(spark: SparkSession, root: str) -> DataFrame:
+    """The visit-fact sync's entries on the "latest" date as a dashboard built on the
+    long English date text sees it (the greatest text, so ordered by weekday name)."""
+    return mon.latest_log(Tables(spark, root).etl_log, LATEST_LOG_ACTION, compat=True)
+
+
 def log_by_date_time(spark: SparkSession, root: str) -> DataFrame:
     """Log entries grouped by date, then hour and minute."""
     return mon.log_by_date_time(Tables(spark, root).etl_log)
@@ -120,6 +126,13 @@ WHERE etl_action = 'sync_fact_visits'
   AND CAST(etl_ts AS DATE) = (SELECT max(CAST(etl_ts AS DATE)) FROM etl_log)
 """
 
+LATEST_LOG_ENTRIES_BY_TEXT_SQL = """
+SELECT etl_log_id, etl_ts, etl_action, etl_message FROM etl_log
+WHERE etl_action = 'sync_fact_visits'
+  AND strftime(etl_ts, '%A, %B %-d, %Y')
+      = (SELECT max(strftime(etl_ts, '%A, %B %-d, %Y')) FROM etl_log)
+"""
+
 LOG_BY_DATE_TIME_SQL = """
 SELECT CAST(etl_ts AS DATE) AS etl_date, strftime(etl_ts, '%H:%M') AS etl_time,
        list({'etl_log_id': etl_log_id, 'etl_action': etl_action, 'etl_message': etl_message}

@@ -82,6 +82,19 @@ def dropped_fact_visits(spark: SparkSession, root: str) -> DataFrame:
     return wh.dropped_fact_visits(t.visits, d)
 
 
+def dropped_shift_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Shift assignments the doctor-shift fact leaves out, with the reason."""
+    t, d = _dims(spark, root)
+    return wh.dropped_shift_assignments(t.doctor_shifts, d)
+
+
+def fact_visits_legacy(spark: SparkSession, root: str) -> DataFrame:
+    """The visit fact as legacy warehouses stored it: natural IDs in the clinic,
+    patient, doctor and procedure key columns (for reconciling with such a warehouse)."""
+    t, d = _dims(spark, root)
+    return wh.fact_visits(t.visits, d, compat=True)
+
+
 # --- reports --------------------------------------------------------------------------
 
 def report_patient_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -534,6 +547,36 @@ UNION ALL SELECT 'dim_patients', col, id FROM (
   SELECT patient_id, 'patient_zip_code', patient_zip_code IS NULL FROM p) WHERE bad
 """
 
+DROPPED_SHIFT_ASSIGNMENTS_SQL = """
+SELECT doctor_shift_id, CASE
+    WHEN shift_date IS NULL OR shift_date <> date_trunc('day', shift_date)
+         OR CAST(shift_date AS DATE) NOT BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+      THEN 'not_a_calendar_day'
+    WHEN clinic_id IS NULL OR clinic_id NOT IN (SELECT clinic_id FROM clinics) THEN 'unknown_clinic'
+    WHEN shift_id IS NULL OR shift_id NOT IN (SELECT shift_id FROM shifts) THEN 'unknown_shift'
+    WHEN doctor_id IS NULL OR doctor_id NOT IN (SELECT doctor_id FROM doctors) THEN 'unknown_doctor'
+  END AS reason
+FROM doctor_shifts
+WHERE shift_date IS NULL OR shift_date <> date_trunc('day', shift_date)
+   OR CAST(shift_date AS DATE) NOT BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+   OR clinic_id IS NULL OR clinic_id NOT IN (SELECT clinic_id FROM clinics)
+   OR shift_id IS NULL OR shift_id NOT IN (SELECT shift_id FROM shifts)
+   OR doctor_id IS NULL OR doctor_id NOT IN (SELECT doctor_id FROM doctors)
+"""
+
+FACT_VISITS_LEGACY_SQL = "WITH " + _DIM_KEYS_SQL + """
+SELECT v.visit_id AS visit_key,
+       CAST(date_diff('day', DATE '2000-01-01', CAST(v.visit_ts AS DATE)) + 1 AS INT) AS date_key,
+       dc.clinic_id AS clinic_key, CAST(v.patient_id AS INT) AS patient_key,
+       COALESCE(v.doctor_id, (SELECT doctor_key FROM dd WHERE doctor_id = -1)) AS doctor_key,
+       v.procedure_id AS procedure_key, v.charge AS procedure_visit_charge
+FROM visits v
+JOIN dp ON dp.patient_id = v.patient_id
+JOIN dc ON dc.clinic_id = (v.clinic - v.clinic % 100) // 100
+JOIN dpr ON dpr.procedure_id = v.procedure_id
+WHERE CAST(v.visit_ts AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+"""
+
 WAREHOUSE_ROW_COUNTS_SQL = """
 SELECT 1 AS sort_col, 'dim_dates' AS table_name,
        CAST(date_diff('day', DATE '2000-01-01', DATE '2030-12-31') + 1 AS BIGINT) AS row_count

@@ -241,6 +241,35 @@ def dropped_fact_visits(visits: DataFrame, dims: Dimensions) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def dropped_shift_assignments(doctor_shifts: DataFrame, dims: Dimensions) -> DataFrame:
+    """Shift assignments the doctor-shift fact leaves out, each with the first reason.
+
+    Reasons in order: 'not_a_calendar_day' (null date, a time of day, or outside the
+    calendar), 'unknown_clinic', 'unknown_shift', 'unknown_doctor'. Kept plus dropped
+    covers every assignment exactly once.
+    """
+    cal = dims.calendar
+    clinics = small_side(dims.clinics.select(F.col("clinic_id").alias("_cid"),
+                                             F.lit(True).alias("_has_clinic")))
+    shifts = small_side(dims.shifts.select(F.col("shift_id").alias("_sid"),
+                                           F.lit(True).alias("_has_shift")))
+    docs = small_side(dims.doctors.select(F.col("doctor_id").alias("_did"),
+                                          F.lit(True).alias("_has_doctor")))
+    s = doctor_shifts.select("doctor_shift_id", cal.key_of_midnight("shift_date").alias("_key"),
+                             F.col("clinic_id").cast("int").alias("_clinic"),
+                             F.col("shift_id").cast("int").alias("_shift"),
+                             F.col("doctor_id").cast("int").alias("_doctor"))
+    s = (s.join(clinics, s["_clinic"] == clinics["_cid"], "left")
+         .join(shifts, s["_shift"] == shifts["_sid"], "left")
+         .join(docs, s["_doctor"] == docs["_did"], "left"))
+    reason = (F.when(F.col("_key").isNull(), "not_a_calendar_day")
+              .when(F.col("_has_clinic").isNull(), "unknown_clinic")
+              .when(F.col("_has_shift").isNull(), "unknown_shift")
+              .when(F.col("_has_doctor").isNull(), "unknown_doctor"))
+    return (s.select(F.col("doctor_shift_id").cast("bigint").alias("doctor_shift_id"),
+                     reason.alias("reason")).where(F.col("reason").isNotNull()))
+
+
 FACT_SHIFT_COLUMNS = ["doctor_shift_id", "shift_date_key", "clinic_key", "shift_key",
                       "doctor_key", "hours_worked"]
 

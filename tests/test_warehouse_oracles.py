@@ -17,6 +17,8 @@ CASES = {
     "fact_visits": (W.fact_visits, W.FACT_VISITS_SQL),
     "dropped_fact_visits": (W.dropped_fact_visits, W.DROPPED_FACT_VISITS_SQL),
     "fact_doctor_shifts": (W.fact_doctor_shifts, W.FACT_DOCTOR_SHIFTS_SQL),
+    "dropped_shift_assignments": (W.dropped_shift_assignments, W.DROPPED_SHIFT_ASSIGNMENTS_SQL),
+    "fact_visits_legacy": (W.fact_visits_legacy, W.FACT_VISITS_LEGACY_SQL),
     "report_patient_visits": (W.report_patient_visits, W.REPORT_PATIENT_VISITS_SQL),
     "report_patient_visits_export": (W.report_patient_visits_export,
                                      W.REPORT_PATIENT_VISITS_EXPORT_SQL),
