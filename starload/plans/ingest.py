@@ -323,11 +323,11 @@ VISIT_COLUMNS = ["visit_id", "visit_ts", "clinic", "patient_id", "doctor_id", "p
                  "charge"]
 
 
-def insert_new_visits(visits: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Insert-only merge: resolved visits whose key is not yet in ``visits``.
+def new_visit_rows(visits: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Resolved visits whose key is not yet in ``visits``, one per key, with new IDs.
 
     Known keys are ignored whatever their charge. Of repeated new keys one line is
-    inserted (earliest arrival, then smallest path and line), chosen by a map-side
+    kept (earliest arrival, then smallest path and line), chosen by a map-side
     combined minimum. New visit IDs continue after the current maximum.
     """
     first = (resolved.groupBy(*VISIT_KEY)
@@ -341,14 +341,17 @@ def insert_new_visits(visits: DataFrame, resolved: DataFrame) -> DataFrame:
     fresh = first.join(known, cond, "left_anti")
     keyed = assign_keys(fresh, ["arrived_ts", "file_path", "line_no"], "visit_id",
                         max_key(visits, "visit_id"))
-    new_rows = keyed.select(
+    return keyed.select(
         F.col("visit_id").cast("bigint"), F.col("visit_ts").cast("timestamp_ntz"),
         F.col("clinic").cast("int"), F.col("patient_id").cast("bigint"),
         F.col("doctor_id").cast("int"), F.col("procedure_id").cast("int"),
         F.col("charge").cast("decimal(19,4)"))
-    return visits.select(*VISIT_COLUMNS).unionByName(new_rows)
 
 
+def insert_new_visits(visits: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Insert-only merge: every visit unchanged plus the resolved visits with new keys."""
+    return visits.select(*VISIT_COLUMNS).unionByName(new_visit_rows(visits, resolved))
+
 
 def clinic_ref_conflicts(lines: DataFrame, clinics: DataFrame) -> DataFrame:
     """Routed visit lines whose Clinic field disagrees with the clinic their directory
