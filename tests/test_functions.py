@@ -87,3 +87,27 @@ def test_calendar(spark):
     r = cal.where(F.col("full_date") == F.lit(dt.datetime(2010, 1, 2))).first()
     assert (r.date_key, r.full_date_name, r.month_id, r.month_name) == (
         3655, "Saturday, 01-02-2010", 201001, "January - 2010")
+
+
+def test_split_and_pick_fields_follow_each_header(spark):
+    from starload.sources.drops import parse_by_header, pick_fields, split_lines
+    # Made-up lines: two header layouts, a quoted comma, a doubled quote, an empty
+    # field, a header lacking a field and a line shorter than its header.
+    rows = [
+        ("a.csv", 2, "Time,Patient,Charge", "0930,17,12.50"),
+        ("b.csv", 2, "Charge,Time,Patient,Extra", '"1,5",1015,"say ""hi""",x'),
+        ("b.csv", 3, "Charge,Time,Patient,Extra", ",1100,18,y"),
+        ("c.csv", 2, "Patient,Time", "19"),
+    ]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, header string, value string")
+    fields = {"Time": "visit_time", "Patient": "patient_ref", "Charge": "charge_text",
+              "Doctor": "doctor_ref"}
+    want = [("a.csv", 2, "0930", "17", "12.50", None),
+            ("b.csv", 2, "1015", 'say "hi"', "1,5", None),
+            ("b.csv", 3, "1100", "18", None, None),
+            ("c.csv", 2, None, "19", None, None)]
+    cols = ["file_path", "line_no", *fields.values()]
+    split = split_lines(lines)
+    assert "value" not in split.columns and {"names", "fields", "header"} <= set(split.columns)
+    for got in (pick_fields(split, fields), parse_by_header(lines, fields)):
+        assert sorted(tuple(r) for r in got.select(*cols).collect()) == want
