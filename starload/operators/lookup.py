@@ -2,22 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Lookup tables at or below this many rows are broadcast to every task.
+# Lookup tables at or below this many rows and this many bytes (their values'
+# measured width) are broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
+# Bytes counted for one fixed-width value (an upper bound for numbers, dates, times).
+FIXED_WIDTH = 16
 
-    The check counts at most ``max_rows + 1`` rows, so it is cheap even on a large
+
+def _width(df: DataFrame) -> Column:
+    """Bytes of one row: text and binary by their length, nested values by their JSON
+    length, fixed-width values by ``FIXED_WIDTH``."""
+    parts = [F.lit(0)]
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0)))
+        else:
+            parts.append(F.lit(FIXED_WIDTH))
+    return sum(parts[1:], parts[0])
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+               max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows and
+    ``max_bytes`` bytes.
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap even on a large
     table. A larger table is returned unchanged and joins by shuffle (adaptive
     execution may still broadcast it if its runtime size turns out small).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    head = df.limit(max_rows + 1)
+    r = head.agg(F.count(F.lit(1)).alias("n"), F.sum(_width(df)).alias("b")).first()
+    fits = r["n"] <= max_rows and (r["b"] or 0) <= max_bytes
+    return F.broadcast(df) if fits else df
 
 
 def with_presence(df: DataFrame, name: str) -> DataFrame:

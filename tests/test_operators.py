@@ -180,3 +180,25 @@ def test_report_joins_one_version_unless_compat(spark):
     legacy = wh.fact_visits(visits, dims, compat=True)
     assert legacy.first().patient_key == 9 and legacy.first().clinic_key == 2
     assert wh.report_patient_visits(legacy, dims, compat=True).count() == 2
+
+
+def test_small_side_broadcasts_only_within_both_bounds(spark, capsys):
+    from starload.operators.lookup import small_side
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    lookup = spark.createDataFrame([(i, "x" * 100) for i in range(10)], "k bigint, name string")
+
+    def plan(side):
+        capsys.readouterr()
+        big.join(side, "k").explain()
+        return capsys.readouterr().out
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(small_side(lookup))
+        assert "BroadcastHashJoin" not in plan(small_side(lookup, max_rows=9))
+        # Ten rows of 8 + 100 bytes or more: over a 1000-byte bound, within 2000.
+        assert "BroadcastHashJoin" not in plan(small_side(lookup, max_bytes=1000))
+        assert "BroadcastHashJoin" in plan(small_side(lookup, max_bytes=2000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
