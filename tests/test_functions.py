@@ -111,3 +111,34 @@ def test_split_and_pick_fields_follow_each_header(spark):
     assert "value" not in split.columns and {"names", "fields", "header"} <= set(split.columns)
     for got in (pick_fields(split, fields), parse_by_header(lines, fields)):
         assert sorted(tuple(r) for r in got.select(*cols).collect()) == want
+
+
+def test_read_lines_numbers_small_and_large_files_alike(spark, tmp_path, monkeypatch):
+    from starload.sources import drops
+    # Made-up drop files: a byte order mark, CRLF and lone CR line ends, an empty
+    # line, a file without a final line end, a header-only file and an empty file.
+    files = {
+        "a/20200101Visits.csv": "\ufeffTime,Patient\r\n0930,17\r\n1015,18\r\n",
+        "a/20200102Visits.csv": "Time,Patient\n0930,19\n\n1100,\"2,0\"",
+        "b/20200101Visits.csv": "Patient,Time\r1,0800\r",
+        "b/20200102Visits.csv": "Time,Patient\n",
+        "b/20200103Visits.csv": "",
+    }
+    for name, text in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode("utf-8"))
+    want = [("/a/20200101Visits.csv", 2, "Time,Patient", "0930,17"),
+            ("/a/20200101Visits.csv", 3, "Time,Patient", "1015,18"),
+            ("/a/20200102Visits.csv", 2, "Time,Patient", "0930,19"),
+            ("/a/20200102Visits.csv", 3, "Time,Patient", ""),
+            ("/a/20200102Visits.csv", 4, "Time,Patient", '1100,"2,0"'),
+            ("/b/20200101Visits.csv", 2, "Patient,Time", "1,0800")]
+
+    def read():
+        got = drops.read_lines(spark, str(tmp_path), relative_to=str(tmp_path))
+        return sorted(tuple(r) for r in got.select("file_path", "line_no", "header", "value").collect())
+
+    assert read() == want
+    monkeypatch.setattr(drops, "WHOLE_FILE_MAX_BYTES", 0)
+    assert read() == want
