@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import decontamination, mixing, token_files, vector_search
+from starload.llm import decontamination, mixing, token_files, toxicity, vector_search
 from starload.session import new_work_dir
 
 
@@ -42,3 +42,11 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in a mix of the sources at damped weights."""
     return mixing.mix_sources(_table(spark, sf_dir, "documents").select("doc_id", "source"))
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from labels outside the held-out fold."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity.train(docs, _table(spark, sf_dir, "labels")))
+    return scored.select("doc_id", toxicity.in_held_out_fold(F.col("doc_id")).alias("held_out"),
+                         F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
