@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import decontamination, mixing, token_files, toxicity, vector_search
+from starload.llm import decontamination, mixing, near_duplicates, token_files, toxicity, vector_search
 from starload.session import new_work_dir
 
 
@@ -50,3 +50,8 @@ def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.train(docs, _table(spark, sf_dir, "labels")))
     return scored.select("doc_id", toxicity.in_held_out_fold(F.col("doc_id")).alias("held_out"),
                          F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's component of near duplicates (five-word shingles, similarity 0.8)."""
+    return near_duplicates.find_near_duplicates(_table(spark, sf_dir, "documents"))
