@@ -12,8 +12,8 @@ at least 0.8; a component holds all documents reachable by links.
   to many documents from raising candidates.
 * In each signature's bucket, members are compared with one centre; several rounds with
   different centres merge the copies of one text. Only members that still belong to
-  different components are then compared with each other, so a large group of copies
-  never becomes all of its pairs.
+  different components, and hold enough shingles that others have, are then compared
+  with each other, so a large group of copies never becomes all of its pairs.
 
 Before that, a sketch (the smallest hashes of each set) leaves out texts that share
 next to nothing: with four fifths of the shingles in common, a set would fail that
@@ -36,7 +36,7 @@ from starload.sources.snapshot import materialize
 SHINGLE_WORDS = 5
 SKETCH, SKETCH_SHARED = 32, 6  # hashes kept, and how many of them another document must hold
 PARTS_PER_DIFFERENCE = 1.3
-CENTRES = (0, 0x5DEECE66D, 0x2545F4914F6C)  # each round's order of the documents
+CENTRES = (0, 0x5DEECE66D)  # for each round, the order of equally good centres
 SETS_AT_ONCE = 500
 
 SKETCHES = "doc_id long, n_shingles long, digest long, check long, sketch array<long>"
@@ -65,9 +65,9 @@ def _bands(largest: int) -> np.ndarray:
     return np.array([*tops, low * 5 // 4])
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(set's index, signature, how many of its most frequent signatures the set may drop)
-    for both bands in which a set can meet a partner."""
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """(set's index, signature, band, signatures of the set in this band, how many of the
+    most frequent ones it may drop) for both bands in which a set can meet a partner."""
     sizes = np.array([len(s) for s in sets])
     tops = _bands(int(sizes.max(initial=1)))
     out = []
@@ -85,8 +85,9 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
                 every = np.zeros(parts, np.uint64)
                 every[part] = content
                 part, content, spare = np.arange(parts), every, 0
-            out.append((np.full(len(part), i), mix(content ^ mix(part.astype(np.uint64) + np.uint64(level << 32))), np.full(len(part), spare)))
-    return tuple(np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, int))
+            content = mix(content ^ mix(part.astype(np.uint64) + np.uint64(level << 32)))
+            out.append((np.full(len(part), i), content, *(np.full(len(part), x) for x in (level, len(part), spare))))
+    return tuple(np.concatenate(column) for column in zip(*out, strict=True))
 
 
 def _longs(hashes: np.ndarray) -> np.ndarray:
@@ -123,9 +124,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = batch.slice(at, SETS_AT_ONCE)
             lists = some["shingles"]
             values, ends = lists.flatten().to_numpy().view(np.uint64), np.cumsum(lists.value_lengths().to_numpy())
-            owner, signature, spare = signatures(np.split(values, ends[:-1]))
-            yield pa.RecordBatch.from_arrays([some["doc"].take(pa.array(owner)), pa.array(_longs(signature)), pa.array(spare.astype(np.int32))],
-                                             names=["doc", "signature", "spare"])
+            owner, signature, *counts = signatures(np.split(values, ends[:-1]))
+            yield pa.RecordBatch.from_arrays([some["doc"].take(pa.array(owner)), pa.array(_longs(signature)),
+                                              *(pa.array(c.astype(np.int32)) for c in counts)],
+                                             names=["doc", "signature", "band", "parts", "spare"])
 
 
 def _possible(classes: DataFrame) -> DataFrame:
@@ -149,12 +151,32 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """(signature, doc) of signatures that several sets share, without those a set may drop."""
-    signed = sets.mapInArrow(_sign, "doc long, signature long, spare int")
+    """(signature, doc, odd) of signatures that several sets share, without those a set may
+    drop. ``odd`` counts the set's signatures that no other set has."""
+    signed = sets.mapInArrow(_sign, "doc long, signature long, band int, parts int, spare int")
     times = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    frequent = Window.partitionBy("doc", "spare").orderBy(F.desc("times"), F.desc("signature"))
-    return (signed.join(times, "signature").withColumn("place", F.row_number().over(frequent))
-            .where("place > spare").select("signature", "doc"))
+    own = Window.partitionBy("doc", "band")
+    return (signed.join(times, "signature")
+            .withColumn("place", F.row_number().over(own.orderBy(F.desc("times"), F.desc("signature"))))
+            .withColumn("odd", F.col("parts") - F.count(F.lit(1)).over(own))
+            .where("place > spare").select("signature", "doc", "odd"))
+
+
+def _shared_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(doc, size, shared): a set's shingles and those among them that another of ``docs`` has."""
+    sizes = materialize(docs.join(sets, "doc").select("doc", F.size("shingles").alias("size"), "shingles"), "mixed")
+    each = sizes.select("doc", F.explode("shingles").alias("shingle"))
+    several = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    shared = each.join(several, "shingle").groupBy("doc").agg(F.count(F.lit(1)).alias("shared"))
+    return materialize(sizes.select("doc", "size").join(shared, "doc"), "shared")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with the bucket's largest one."""
+    main = (members.groupBy("signature", "mine").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("signature").agg(F.max(F.struct("n", "mine"))["mine"].alias("main"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("signature", "main"))
+    return members.join(main, "signature")
 
 
 def _components(sets: DataFrame) -> DataFrame:
@@ -174,20 +196,24 @@ def _components(sets: DataFrame) -> DataFrame:
             return labels
         return connected_components(links.unionByName(labels.toDF("a", "b"))).toDF("doc", "component")
 
-    for order in CENTRES:
-        smallest = F.min(F.col("doc").bitwiseXOR(F.lit(order)))
-        centres = buckets.groupBy("signature").agg(smallest.bitwiseXOR(F.lit(order)).alias("other"))
+    for order in CENTRES:  # the centre is the member with the fewest signatures of its own
+        first = F.min(F.struct("odd", F.col("doc").bitwiseXOR(F.lit(order)).alias("key")))["key"]
+        centres = buckets.groupBy("signature").agg(first.bitwiseXOR(F.lit(order)).alias("other"))
         met = labelled(buckets, "doc", "mine").join(labelled(centres, "other", "theirs"), "signature")
         labels = merged(met.where("mine <> theirs"))
 
-    # What is left: members outside their bucket's main component against all others.
-    members = materialize(labelled(buckets, "doc", "mine"), "members")
-    main = (members.groupBy("signature", "mine").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("signature").agg(F.max(F.struct("n", "mine"))["mine"].alias("main"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1").select("signature", "main"))
-    mixed = members.join(main, "signature")
-    strays = mixed.where("mine <> main").select("signature", F.col("doc").alias("other"), F.col("mine").alias("theirs"))
-    return merged(mixed.join(strays, "signature").where("mine <> theirs and (mine = main or doc < other)"))
+    # What is left: members outside their bucket's main component against all others. Linked
+    # sets of sizes a and b share at least 4 (a + b) / 9 shingles, so a set with fewer
+    # shingles that anyone left has needs no comparison.
+    left = materialize(_mixed(labelled(buckets, "doc", "mine")).select("signature", "doc", "mine"), "left")
+    known = left.join(_shared_shingles(left.select("doc").distinct(), sets), "doc")
+    smallest = known.groupBy("signature").agg(F.min("size").alias("smallest"))
+    able = known.join(smallest, "signature").where("9 * shared >= 4 * (size + greatest(smallest, 0.8 * size))")
+    rest = materialize(_mixed(able.select("signature", "doc", "mine", "size", "shared")), "rest")
+    strays = rest.where("mine <> main").select("signature", F.col("doc").alias("other"), F.col("mine").alias("theirs"),
+                                               F.col("size").alias("other_size"), F.col("shared").alias("other_shared"))
+    return merged(rest.join(strays, "signature").where(
+        "mine <> theirs and (mine = main or doc < other) and 9 * least(shared, other_shared) >= 4 * (size + other_size)"))
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -30,12 +30,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload.llm.sampling import hashed_sample
+
 END_ID = 0
 BLOCK_BYTES = 1 << 20  # compressed bytes after which a block is closed
 BATCH = 64  # documents tokenised at once
 DICTIONARY_BYTES = 1 << 16
-# The dictionary is trained on at most this many documents, of at most so many
-# characters each. It only affects the size of the files.
+LEVEL = 3
+# The dictionary is trained on about this many documents, of at most so many characters
+# each. It only affects the size of the files.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2_000, 4_000
 
 BLOCKS = ("part int, ids_before long, doc_ids array<long>, lengths array<long>, ends array<long>, "
@@ -63,9 +66,7 @@ def _serialised(texts: list[str | None], definition: str, kind: str) -> list[np.
 
 def train_dictionary(docs: DataFrame, definition: str) -> bytes:
     """A shared dictionary from a bounded sample; raw sample IDs if it is too small to train on."""
-    sample = (docs.select("text", F.xxhash64("doc_id").alias("h"))
-              .select("h", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-              .orderBy("h", "text").limit(SAMPLE_DOCUMENTS).collect())
+    sample = hashed_sample(docs, SAMPLE_DOCUMENTS).select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
     ids = [a.tobytes() for a in _serialised([r["text"] for r in sample], definition, _id_type(definition))]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
@@ -93,7 +94,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str,
     kind = _id_type(shared.value)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(data))
+        dictionary = _dictionary(data)
+        if dictionary:
+            dictionary.precompute_compress(level=LEVEL)  # else every document would digest it anew
+        compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary)
         part, before = TaskContext.get().partitionId(), 0
         ids, lengths, ends, frames = [], [], [], bytearray()
 

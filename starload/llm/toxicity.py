@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from starload.llm.sampling import hashed_sample
 from starload.llm.words import LOWER_ASCII, PUNCTUATION, chunks, word_hashes
 from starload.sources.snapshot import materialize
 
 # Look-alike characters and the letters they stand for.
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-SAMPLE_ROWS = 20_000  # the classifier is fitted on at most this many labelled rows
+SAMPLE_ROWS = 20_000  # the classifier is fitted on about this many labelled rows
 LEXICON = 5_000
 MIN_TOXIC, MIN_LIFT, MIN_Z = 5, 4.0, 5.0  # a marking word: so often, so much likelier, so surely
 MAX_TOKEN = 200  # longer runs of letters and look-alikes are no disguised word
@@ -178,13 +179,12 @@ def _evidence(model: Model, texts: pa.Array) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, language: np.ndarray) -> Model:
-    """Fit the word weights on ``labelled`` (doc_id, text, toxic), using at most
+    """Fit the word weights on ``labelled`` (doc_id, text, toxic), using about
     ``SAMPLE_ROWS`` rows, chosen by a hash of doc_id. Rows without a label are ignored."""
     spark = labelled.sparkSession
     shared = spark.sparkContext.broadcast(language)
-    sample = materialize(labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"),
-                                                                  F.xxhash64("doc_id").alias("h"))
-                         .orderBy("h").limit(SAMPLE_ROWS).repartition(spark.sparkContext.defaultParallelism), "toxic-sample")
+    known = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    sample = materialize(hashed_sample(known, SAMPLE_ROWS).repartition(spark.sparkContext.defaultParallelism), "toxic-sample")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

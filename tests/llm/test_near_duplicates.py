@@ -70,7 +70,7 @@ def test_linked_sets_always_share_a_signature():
             two = np.concatenate([one[off:], r.integers(0, 2**63, r.integers(0, max(1, n // 4 + 1)), dtype=np.uint64)])
             common = n - off
             if 5 * common >= 4 * (n + len(two) - common):
-                owner, signature, _ = near_duplicates.signatures([np.sort(one), np.sort(two)])
+                owner, signature, *_ = near_duplicates.signatures([np.sort(one), np.sort(two)])
                 assert set(signature[owner == 0]) & set(signature[owner == 1])
 
 
