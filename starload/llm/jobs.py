@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import decontamination, mixing, near_duplicates, token_files, toxicity, vector_search
+from starload.llm import decontamination, mixing, near_duplicates, personal_data, token_files, toxicity, vector_search
 from starload.session import new_work_dir
 
 
@@ -55,3 +55,12 @@ def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's component of near duplicates (five-word shingles, similarity 0.8)."""
     return near_duplicates.find_near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's personal data: counts and digest of the base spans, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, sf_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in personal_data.PATTERNS],
+                        F.sha2(personal_data.span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        personal_data.span_list(F.concat("base", "added")).alias("spans"))
