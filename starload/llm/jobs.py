@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import decontamination, mixing, near_duplicates, personal_data, token_files, toxicity, vector_search
+from starload.llm import decontamination, mixing, near_duplicates, personal_data, repeats, token_files, toxicity, vector_search
 from starload.session import new_work_dir
 
 
@@ -64,3 +64,8 @@ def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(k) for k in personal_data.PATTERNS],
                         F.sha2(personal_data.span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"),
                         personal_data.span_list(F.concat("base", "added")).alias("spans"))
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when passages that earlier documents hold are removed."""
+    return repeats.remove_repeats(_table(spark, sf_dir, "documents"))

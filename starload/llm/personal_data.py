@@ -82,7 +82,7 @@ def is_valid(span: Column) -> Column:
 
 def _with_features(text: Column, spans: Column) -> Column:
     def describe(s: Column) -> Column:
-        groups = F.split(s["value"], "[^0-9]+")
+        groups = F.regexp_extract_all(s["value"], F.lit("[0-9]+"), F.lit(0))
         before = F.substring(text, F.greatest(s["start"] + 1 - CONTEXT_CHARS, F.lit(1)), F.least(s["start"], F.lit(CONTEXT_CHARS)))
         return F.struct(
             s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["value"].alias("value"),
