@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import decontamination, mixing, near_duplicates, personal_data, repeats, token_files, toxicity, vector_search
+from starload.llm import decontamination, mixing, near_duplicates, page_text, personal_data, repeats, token_files, toxicity, vector_search
 from starload.session import new_work_dir
 
 
@@ -69,3 +69,8 @@ def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when passages that earlier documents hold are removed."""
     return repeats.remove_repeats(_table(spark, sf_dir, "documents"))
+
+
+def extract_page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(_table(spark, sf_dir, "pages"))
