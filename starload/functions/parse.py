@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from starload.functions.text import col_, file_date_text
 
 # Clock time written as H:mm or HH:mm with hour 0-23 and minute 0-59.
-TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
+TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])\z"
 # Whole number with optional surrounding blanks.
-INT_PATTERN = r"^ *[0-9]+ *$"
+INT_PATTERN = r"^ *[0-9]+ *\z"
 # Amount: optional minus, digits, optionally a point and one or two digits.
-CHARGE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+CHARGE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Eight digits, as a yyyyMMdd date is written.
-DATE8_PATTERN = r"^[0-9]{8}$"
+DATE8_PATTERN = r"^[0-9]{8}\z"
 
 
 def time_is_valid(c: str | Column) -> Column:

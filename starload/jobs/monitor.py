@@ -92,12 +92,13 @@ def nightly_load_status(spark: SparkSession, root: str) -> DataFrame:
     return mon.nightly_status(t.job_runs, t.etl_log)
 
 
-def main_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """Latest job runs, latest log lines and warehouse row counts, as dashboard panels."""
+def main_dashboard(spark: SparkSession, root: str, latest_runs: int = 50, latest_lines: int = 50) -> DataFrame:
+    """Dashboard panels: the ``latest_runs`` newest job runs, the ``latest_lines`` newest
+    log lines, and the row counts of the warehouse tables."""
     from starload.jobs.warehouse import warehouse_row_counts
     t = Tables(spark, root)
     return mon.dashboard(mon.job_history(t.jobs, t.job_runs), t.etl_log,
-                         warehouse_row_counts(spark, root))
+                         warehouse_row_counts(spark, root), latest_runs, latest_lines)
 
 
 # --- reference SQL (DuckDB dialect) ------------------------------------------------------

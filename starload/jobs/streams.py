@@ -10,6 +10,5 @@ from starload.streaming import ingest as streams
 
 def stream_load_errors(spark: SparkSession, root: str) -> DataFrame:
     """Stream the load log and keep the entries that report an error."""
-    return streams.stream_load_errors(spark, root, new_work_dir(spark, "load_errors"),
-                                      new_work_dir(spark, "load_errors_checkpoint"),
-                                      file_glob="etl_log.parquet")
+    return streams.stream_load_errors(spark, f"{root}/etl_log.parquet", new_work_dir(spark, "load_errors"),
+                                      new_work_dir(spark, "load_errors_checkpoint"))

@@ -158,13 +158,13 @@ def visits_without_shift(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("visit_id").cast("bigint"), "doctor_id", "clinic_id", "visit_date"))
 
 
-# Relative standard deviation for the distinct-patient sketch: about 1.2% error,
-# well inside a 5% tolerance.
-DISTINCT_RSD = 0.012
+# Base-2 logarithm of the distinct-patient sketch's size: under 1% error, well inside a
+# 5% tolerance, and near exact for small groups.
+DISTINCT_LOG_SIZE = 14
 
 
 def approx_distinct_patients_by_clinic_month(spark: SparkSession, root: str) -> DataFrame:
-    """Visits (exact) and distinct patients (HyperLogLog++) per clinic and month."""
+    """Visits (exact) and distinct patients (HyperLogLog sketches, near exact for small groups) per clinic and month."""
     t = Tables(spark, root)
     clinics = small_side(t.clinics.select(F.col("clinic_id").cast("int").alias("clinic_id")))
     v = t.visits.where(F.col("visit_ts").isNotNull()).select(
@@ -173,7 +173,7 @@ def approx_distinct_patients_by_clinic_month(spark: SparkSession, root: str) ->
         "patient_id")
     return (v.join(clinics, "clinic_id", "left_semi").groupBy("clinic_id", "month_id")
             .agg(F.count(F.lit(1)).alias("visits"),
-                 F.approx_count_distinct("patient_id", DISTINCT_RSD).cast("bigint")
+                 F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", DISTINCT_LOG_SIZE)).cast("bigint")
                  .alias("distinct_patients")))
 
 

@@ -175,7 +175,7 @@ def classify_visits(staged: DataFrame, clinics: DataFrame, patients: DataFrame,
     """
     city = small_side(clinics_by_city(clinics))
     pats = patients.select(F.col("patient_id").cast("bigint").alias("_pid"),
-                           F.lit(True).alias("_has_patient")).distinct()
+                           F.lit(True).alias("_has_patient"))
     docs = small_side(doctors.select(F.col("doctor_id").cast("int").alias("_did"),
                                      F.lit(True).alias("_has_doctor")).distinct())
     procs = small_side(procedures.select(F.col("procedure_id").cast("int").alias("_prid"),
@@ -199,7 +199,7 @@ def classify_visits(staged: DataFrame, clinics: DataFrame, patients: DataFrame,
         F.col("patient").cast("bigint").alias("patient_id"),
         F.col("doctor").cast("int").alias("doctor_id"),
         F.col("procedure").cast("int").alias("procedure_id"),
-        F.col("charge").cast("decimal(19,4)").alias("charge"),
+        F.col("charge").try_cast("decimal(19,4)").alias("charge"),
         reason.alias("reason"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,16 +115,38 @@ class Dimensions:
     calendar: Calendar = DEFAULT_CALENDAR
 
 
-def first_load_dimensions(tables) -> Dimensions:
-    """All dimensions as a first load from the operational and scheduling tables."""
-    return Dimensions(
-        clinics=first_load(conform_clinics(tables.clinics), "clinic_id", "clinic_key"),
-        doctors=first_load(conform_doctors(tables.doctors), "doctor_id", "doctor_key"),
-        procedures=first_load(conform_procedures(tables.procedure_catalog),
-                              "procedure_id", "procedure_key"),
-        shifts=first_load(conform_shifts(tables.shifts), "shift_id", "shift_key"),
-        patients=patient_first_load(conform_patients(tables.patients)),
-    )
+class FirstLoadDimensions:
+    """All dimensions as a first load from the operational and scheduling tables; each is
+    built on first use, so a job keys only the dimensions that it joins."""
+
+    calendar: Calendar = DEFAULT_CALENDAR
+
+    def __init__(self, tables):
+        self._tables = tables
+
+    @cached_property
+    def clinics(self) -> DataFrame:
+        return first_load(conform_clinics(self._tables.clinics), "clinic_id", "clinic_key")
+
+    @cached_property
+    def doctors(self) -> DataFrame:
+        return first_load(conform_doctors(self._tables.doctors), "doctor_id", "doctor_key")
+
+    @cached_property
+    def procedures(self) -> DataFrame:
+        return first_load(conform_procedures(self._tables.procedure_catalog), "procedure_id", "procedure_key")
+
+    @cached_property
+    def shifts(self) -> DataFrame:
+        return first_load(conform_shifts(self._tables.shifts), "shift_id", "shift_key")
+
+    @cached_property
+    def patients(self) -> DataFrame:
+        return patient_first_load(conform_patients(self._tables.patients))
+
+
+def first_load_dimensions(tables) -> FirstLoadDimensions:
+    return FirstLoadDimensions(tables)
 
 
 # --- facts --------------------------------------------------------------------------
@@ -221,7 +244,7 @@ def dropped_fact_visits(visits: DataFrame, dims: Dimensions) -> DataFrame:
     """
     cal = dims.calendar
     cur = dims.patients.where(F.col("is_current") == 1).select(
-        F.col("patient_id").alias("_pid"), F.lit(True).alias("_has_patient")).distinct()
+        F.col("patient_id").alias("_pid"), F.lit(True).alias("_has_patient"))
     clinics = small_side(dims.clinics.select(F.col("clinic_id").alias("_cid"),
                                              F.lit(True).alias("_has_clinic")))
     procs = small_side(dims.procedures.select(F.col("procedure_id").alias("_prid"),
