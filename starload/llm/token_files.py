@@ -18,10 +18,13 @@ stream.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,8 @@ from starload.llm.sampling import hashed_sample
 END_ID = 0
 BLOCK_BYTES = 1 << 20  # compressed bytes after which a block is closed
 BATCH = 64  # documents tokenised at once
+WORD_ENDS = re.compile(r"(?<=[!-~])(?= [!-~])")
+KNOWN_WORDS, LONG_WORD = 1_000_000, 40  # words remembered by a Python process, and their longest
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 # The dictionary is trained on about this many documents, of at most so many characters
@@ -59,15 +64,46 @@ def _id_type(definition: str) -> str:
     return "<u2" if _tokenizer(definition).get_vocab_size() <= 1 << 16 else "<u4"
 
 
-def _serialised(texts: list[str | None], definition: str, kind: str) -> list[np.ndarray]:
-    encoded = _tokenizer(definition).encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
-    return [np.array([*e.ids, END_ID], dtype=kind) for e in encoded]
+@lru_cache(maxsize=2)
+def _known_words(definition: str) -> dict[str, bytes] | None:
+    """Serialised IDs of words met so far, or None if words can't be encoded one by one.
+
+    A byte-level tokenizer that splits by its standard pattern never joins what lies on
+    both sides of a space between two printable characters.
+    """
+    settings = json.loads(definition)
+    splits = settings["pre_tokenizer"] or {}
+    alone = (splits.get("type") == "ByteLevel" and splits.get("use_regex") and not splits.get("add_prefix_space")
+             and not settings["normalizer"] and all(t["special"] for t in settings["added_tokens"]))
+    return {} if alone else None
+
+
+def _encoded(texts: list[str], definition: str, kind: str) -> list[bytes]:
+    return [np.array(e.ids, dtype=kind).tobytes() for e in _tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _serialised(texts: list[str | None], definition: str, kind: str) -> list[bytes]:
+    """The ID array of every text, end ID included; each word is encoded when first met."""
+    texts, end = [t or "" for t in texts], np.array([END_ID], dtype=kind).tobytes()
+    known = _known_words(definition)
+    if known is None:
+        return [ids + end for ids in _encoded(texts, definition, kind)]
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    words = [WORD_ENDS.split(t) for t in texts]
+    new = list(set(chain.from_iterable(words)).difference(known))
+    known.update(zip(new, _encoded(new, definition, kind), strict=True))
+    out = [b"".join(map(known.__getitem__, w)) + end for w in words]
+    for word in new:
+        if len(word) > LONG_WORD:
+            del known[word]
+    return out
 
 
 def train_dictionary(docs: DataFrame, definition: str) -> bytes:
     """A shared dictionary from a bounded sample; raw sample IDs if it is too small to train on."""
     sample = hashed_sample(docs, SAMPLE_DOCUMENTS).select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
-    ids = [a.tobytes() for a in _serialised([r["text"] for r in sample], definition, _id_type(definition))]
+    ids = _serialised([r["text"] for r in sample], definition, _id_type(definition))
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
     except zstandard.ZstdError:
@@ -98,7 +134,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str,
         if dictionary:
             dictionary.precompute_compress(level=LEVEL)  # else every document would digest it anew
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary)
-        part, before = TaskContext.get().partitionId(), 0
+        part, before, width = TaskContext.get().partitionId(), 0, np.dtype(kind).itemsize
         ids, lengths, ends, frames = [], [], [], bytearray()
 
         def block() -> pa.RecordBatch:
@@ -112,9 +148,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str,
             for at in range(0, batch.num_rows, BATCH):
                 some = batch.slice(at, BATCH).to_pydict()
                 for doc_id, tokens in zip(some["doc_id"], _serialised(some["text"], shared.value, kind), strict=True):
-                    frames += compressor.compress(tokens.tobytes())
+                    frames += compressor.compress(tokens)
                     ids.append(doc_id)
-                    lengths.append(len(tokens))
+                    lengths.append(len(tokens) // width)
                     ends.append(len(frames))
                     if len(frames) >= BLOCK_BYTES:
                         yield block()

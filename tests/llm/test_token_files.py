@@ -43,6 +43,15 @@ def test_round_trip_with_odd_rows(spark, monkeypatch):
     assert [tuple(r) for r in one] == [r for r in got if r[0] == 77]
 
 
+def test_words_encoded_alone_give_the_ids_of_whole_texts():
+    with open(FILE, encoding="utf-8") as f:
+        definition = f.read()
+    texts = ["a  b", " a   b ", "x \n y\n\n  z", "\u00a0 a\u3000 b \u3000c", "it's  'll <|endoftext|> <|endoftext|>", "1 2  \t3", " ", "",
+             "\x1c a\x1c \x85 b", "w" * 100 + " é é  é", "a\r\n b \r\n"]
+    whole = token_files._encoded(texts, definition, "<u2")
+    assert token_files._serialised(texts, definition, "<u2") == [ids + b"\0\0" for ids in whole]
+
+
 def test_empty_and_tiny_tables(spark):
     assert token_files.read_token_files(spark, written(spark, [])).count() == 0
     assert [tuple(r) for r in token_files.read_token_files(spark, written(spark, [(5, None)])).collect()] == expected([(5, None)])
