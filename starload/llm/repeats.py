@@ -11,10 +11,11 @@ suffixes near text that two documents share are ever looked at:
 3. The surroundings of each shared anchor hold all 50-byte strings that it stands for.
    Surroundings that an earlier document has as well are removed whole.
 4. Where an anchor has several different surroundings (the edges of repeated passages),
-   their 50-byte strings are compared one by one.
+   the 50-byte strings of the first document with each of them are compared one by one.
 
-All steps are joins and minima on hashes, pre-aggregated before the shuffle, so a passage
-found in a third of all documents is spread over tasks like any other.
+Only hashes and positions are shuffled for this, in joins and minima that are
+pre-aggregated, so a passage found in a third of all documents is spread over tasks like
+any other.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ LENGTH, ANCHOR = 50, 16
 REACH = LENGTH - ANCHOR  # bytes on either side of an anchor that its strings can cover
 ROWS_AT_ONCE = 20_000
 
-SURROUNDINGS = "doc long, anchor long, around long, begin long, text binary"
+ANCHORS = "doc long, anchor long, around long, at int"
+STRINGS = "doc long, string long, at int"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -59,59 +61,75 @@ def _sliding(h: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(h[:len(h) - (width - step)], h[width - step:]) if width > step else h
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, hashes) of the anchors of one text."""
-    if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    h = string_hashes(data)[0]
-    smallest = np.pad(_sliding(h, REACH + 1, np.minimum), REACH)
-    positions = np.flatnonzero(_sliding(smallest, REACH + 1, np.maximum) == h)
-    return positions, h[positions]
+def anchors(sixteen: np.ndarray) -> np.ndarray:
+    """Positions of the anchors of a text, given the hashes of its 16-byte strings."""
+    if len(sixteen) <= REACH:
+        return np.zeros(0, np.int64)
+    smallest = np.pad(_sliding(sixteen, REACH + 1, np.minimum), REACH)
+    return np.flatnonzero(_sliding(smallest, REACH + 1, np.maximum) == sixteen)
 
 
-def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+def _hashed(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(row, hashes of its 16-byte strings, hashes of its 50-byte strings) of every text."""
     for first, last, data, offsets in chunks(column):
+        sixteen, fifty = string_hashes(data)
         for row in range(first, last):
-            yield row, data[offsets[row - first]:offsets[row - first + 1]]
+            begin, end = offsets[row - first], offsets[row - first + 1]
+            yield row, sixteen[begin:max(begin, end - ANCHOR + 1)], fifty[begin:max(begin, end - LENGTH + 1)]
 
 
-def _longs(values: np.ndarray) -> pa.Array:
-    return pa.array(np.ascontiguousarray(values).view(np.int64))
+def _tables(rows: Iterator[tuple[np.ndarray, ...]], schema: str) -> Iterator[pa.RecordBatch]:
+    """Columns of many short pieces, joined to batches of a useful size."""
+    names = [f.split()[0] for f in schema.split(", ")]
+    kept, n = [], 0
 
+    def batch() -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*kept, strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns], names=names)
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch["doc_id"].to_pylist()
-        for row, data in _texts(batch["text"]):
-            positions, hashes = anchors(data)
-            if len(positions):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(positions), ids[row])), _longs(hashes), pa.array(positions)],
-                                                 names=["doc", "anchor", "at"])
+    for row in rows:
+        kept.append(row)
+        n += len(row[0])
+        if n >= ROWS_AT_ONCE:
+            yield batch()
+            kept, n = [], 0
+    if kept:
+        yield batch()
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, places = batch["doc_id"].to_pylist(), batch["places"].to_pylist()
-        for row, data in _texts(batch["text"]):
-            at = np.array(places[row])
-            begin, end = np.maximum(at - REACH, 0), np.minimum(at + LENGTH, len(data))
-            text = [data[b:e].tobytes() for b, e in zip(begin, end, strict=True)]
-            around = [int.from_bytes(hashlib.blake2b(t, digest_size=8).digest(), "little", signed=True) for t in text]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), ids[row])), _longs(string_hashes(data)[0][at]), pa.array(around, pa.int64()),
-                                              pa.array(begin), pa.array(text, pa.binary())], names=["doc", "anchor", "around", "begin", "text"])
+def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            for row, sixteen, fifty in _hashed(batch["text"]):
+                at = anchors(sixteen)
+                if len(at):
+                    # The 50-byte strings at both ends cover the surroundings between them.
+                    begin, last = np.maximum(at - REACH, 0), np.minimum(at, len(fifty) - 1)
+                    shape = ((at - begin) * LENGTH + at - last).astype(np.uint64)
+                    yield np.full(len(at), ids[row]), sixteen[at], mix(mix(fifty[begin] + shape) + fifty[last]), at.astype(np.int32)
+
+    return _tables(rows(), ANCHORS)
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            some = batch.slice(at, ROWS_AT_ONCE)
-            hashes = [string_hashes(np.frombuffer(t, np.uint8))[1] for t in some["text"].to_pylist()]
-            counts = np.array([len(h) for h in hashes])
-            owner = pa.array(np.repeat(np.arange(len(counts)), counts))
-            offset = np.concatenate([np.arange(n) for n in counts]) if len(counts) else counts
-            yield pa.RecordBatch.from_arrays([some["anchor"].take(owner), some["around"].take(owner), some["first"].take(owner),
-                                              pa.array(offset.astype(np.int64)), _longs(np.concatenate(hashes))],
-                                             names=["anchor", "around", "first", "offset", "string"])
+    def rows() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            ids, edges = batch["doc_id"].to_numpy(zero_copy_only=False), batch["edges"]
+            for row, _, fifty in _hashed(batch["text"]):
+                near = np.zeros(len(fifty) + LENGTH, bool)
+                for at in edges[row].values.to_numpy():
+                    near[max(at - REACH, 0):at + 1] = True
+                at = np.flatnonzero(near[:len(fifty)])
+                yield np.full(len(at), ids[row]), fifty[at], at.astype(np.int32)
+
+    return _tables(rows(), STRINGS)
+
+
+def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    for first, last, data, offsets in chunks(column):
+        for row in range(first, last):
+            yield row, data[offsets[row - first]:offsets[row - first + 1]]
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,23 +152,20 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc, begin, end) of byte ranges that earlier documents hold; ranges may overlap."""
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    found = docs.mapInArrow(_anchor_rows, "doc long, anchor long, at long")
-    shared = materialize(found.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("anchor"), "anchors")
-    places = found.join(shared, "anchor").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("at").alias("places"))
-    around = materialize(docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(_surroundings, SURROUNDINGS), "surroundings")
-    kinds = materialize(around.groupBy("anchor", "around").agg(F.min("doc").alias("first"), F.min("text").alias("text")), "kinds")
+    found = docs.mapInArrow(_anchor_rows, ANCHORS)
+    shared = found.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("anchor")
+    places = materialize(found.join(materialize(shared, "anchors"), "anchor"), "places")
 
-    whole = around.join(kinds.select("anchor", "around", "first"), ["anchor", "around"])
-    copied = whole.where(f"doc > first and octet_length(text) >= {LENGTH}").select("doc", "begin", (F.col("begin") + F.octet_length("text")).alias("end"))
+    kinds = materialize(places.groupBy("around").agg(F.min(F.struct("doc", "at")).alias("first"), F.first("anchor").alias("anchor")), "kinds")
+    copied = places.join(kinds.select("around", F.col("first.doc").alias("first")), "around").where("doc > first").select(
+        "doc", F.greatest(F.col("at") - REACH, F.lit(0)).alias("begin"), (F.col("at") + LENGTH).alias("end"))
 
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    strings = kinds.join(several, "anchor").select("anchor", "around", "first", "text").mapInArrow(
-        _strings, "anchor long, around long, first long, offset long, string long")
-    earliest = strings.groupBy("string").agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest")
-    matched = strings.join(earliest, "string").where("earliest < first").select("anchor", "around", "offset")
-    edges = whole.where("doc = first").join(matched, ["anchor", "around"]).select(
-        "doc", (F.col("begin") + F.col("offset")).alias("begin"), (F.col("begin") + F.col("offset") + LENGTH).alias("end"))
-    return copied.unionByName(edges)
+    edges = kinds.join(several, "anchor").groupBy(F.col("first.doc").alias("doc_id")).agg(F.collect_list("first.at").alias("edges"))
+    strings = materialize(docs.join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(_strings, STRINGS), "strings")
+    earliest = strings.groupBy("string").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    matched = strings.join(earliest, "string").where("doc > low").select("doc", F.col("at").alias("begin"), (F.col("at") + LENGTH).alias("end"))
+    return copied.unionByName(matched)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
