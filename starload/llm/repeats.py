@@ -5,8 +5,8 @@ a smaller ID. In terms of the corpus's suffix order: suffixes with equal first 5
 are neighbours, and one has an earlier match if a smaller document is among them. Only
 suffixes near text that two documents share are ever looked at:
 
-1. *Anchors*: of the 16-byte strings in any 50 bytes, those with the smallest hash. Equal
-   strings of 50 bytes have equal anchors, and only one byte in about twenty starts one.
+1. *Anchors*: of the 20-byte strings in any 50 bytes, those with the smallest hash. Equal
+   strings of 50 bytes have equal anchors, and only one byte in 16 starts one.
 2. Anchors of a single document are dropped by counting.
 3. The surroundings of each shared anchor hold all 50-byte strings that it stands for.
    Surroundings that an earlier document has as well are removed whole.
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from starload.llm.words import chunks, mix
 from starload.sources.snapshot import materialize
 
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 20  # shorter anchors are common phrases, longer ones more numerous
 REACH = LENGTH - ANCHOR  # bytes on either side of an anchor that its strings can cover
 ROWS_AT_ONCE = 20_000
 
@@ -47,11 +47,11 @@ def _longer(h: np.ndarray, other: np.ndarray, apart: int) -> np.ndarray:
 
 
 def string_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the 16 and of the 50 bytes from each position on."""
+    """Hashes of the 20 and of the 50 bytes from each position on."""
     two = _longer(data.astype(np.uint64) + np.uint64(1), data.astype(np.uint64) + np.uint64(1), 1)
     eight = _longer(four := _longer(two, two, 2), four, 4)
     sixteen = _longer(eight, eight, 8)
-    return sixteen, _longer(_longer(sixteen, sixteen, 16), _longer(sixteen, two, 16), 32)
+    return _longer(sixteen, four, 16), _longer(_longer(sixteen, sixteen, 16), _longer(sixteen, two, 16), 32)
 
 
 def _sliding(h: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -61,21 +61,21 @@ def _sliding(h: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(h[:len(h) - (width - step)], h[width - step:]) if width > step else h
 
 
-def anchors(sixteen: np.ndarray) -> np.ndarray:
-    """Positions of the anchors of a text, given the hashes of its 16-byte strings."""
-    if len(sixteen) <= REACH:
+def anchors(short: np.ndarray) -> np.ndarray:
+    """Positions of the anchors of a text, given the hashes of its 20-byte strings."""
+    if len(short) <= REACH:
         return np.zeros(0, np.int64)
-    smallest = np.pad(_sliding(sixteen, REACH + 1, np.minimum), REACH)
-    return np.flatnonzero(_sliding(smallest, REACH + 1, np.maximum) == sixteen)
+    smallest = np.pad(_sliding(short, REACH + 1, np.minimum), REACH)
+    return np.flatnonzero(_sliding(smallest, REACH + 1, np.maximum) == short)
 
 
 def _hashed(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(row, hashes of its 16-byte strings, hashes of its 50-byte strings) of every text."""
+    """(row, hashes of its 20-byte strings, hashes of its 50-byte strings) of every text."""
     for first, last, data, offsets in chunks(column):
-        sixteen, fifty = string_hashes(data)
+        short, fifty = string_hashes(data)
         for row in range(first, last):
             begin, end = offsets[row - first], offsets[row - first + 1]
-            yield row, sixteen[begin:max(begin, end - ANCHOR + 1)], fifty[begin:max(begin, end - LENGTH + 1)]
+            yield row, short[begin:max(begin, end - ANCHOR + 1)], fifty[begin:max(begin, end - LENGTH + 1)]
 
 
 def _tables(rows: Iterator[tuple[np.ndarray, ...]], schema: str) -> Iterator[pa.RecordBatch]:
@@ -101,13 +101,13 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for row, sixteen, fifty in _hashed(batch["text"]):
-                at = anchors(sixteen)
+            for row, short, fifty in _hashed(batch["text"]):
+                at = anchors(short)
                 if len(at):
                     # The 50-byte strings at both ends cover the surroundings between them.
                     begin, last = np.maximum(at - REACH, 0), np.minimum(at, len(fifty) - 1)
                     shape = ((at - begin) * LENGTH + at - last).astype(np.uint64)
-                    yield np.full(len(at), ids[row]), sixteen[at], mix(mix(fifty[begin] + shape) + fifty[last]), at.astype(np.int32)
+                    yield np.full(len(at), ids[row]), short[at], mix(mix(fifty[begin] + shape) + fifty[last]), at.astype(np.int32)
 
     return _tables(rows(), ANCHORS)
 
