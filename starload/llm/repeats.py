@@ -116,11 +116,13 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             ids, edges = batch["doc_id"].to_numpy(zero_copy_only=False), batch["edges"]
-            for row, _, fifty in _hashed(batch["text"]):
-                near = np.zeros(len(fifty) + LENGTH, bool)
-                for at in edges[row].values.to_numpy():
-                    near[max(at - REACH, 0):at + 1] = True
-                at = np.flatnonzero(near[:len(fifty)])
+            for row, short, fifty in _hashed(batch["text"]):
+                if not len(fifty):
+                    continue
+                # Of the strings around an anchor, only those that have it as theirs.
+                edge = edges[row].values.to_numpy()
+                anchored = short[edge[edge < len(short)]]
+                at = np.flatnonzero(np.isin(_sliding(short, REACH + 1, np.minimum), anchored))
                 yield np.full(len(at), ids[row]), fifty[at], at.astype(np.int32)
 
     return _tables(rows(), STRINGS)
