@@ -1,10 +1,9 @@
 """Benchmark decontamination: find test items, also edited ones, inside documents.
 
-Three-word sequences of the test items are the seeds. A first pass counts how many
-documents hold each seed; an item keeps only seeds that are rare for it, so phrases of
-ordinary language raise no candidates while an item leaked into many documents keeps
-all of its own. A second pass finds the kept seeds in every whole document, places the
-item where most of them agree, and scores that passage by Smith-Waterman alignment.
+Three-word sequences of the test items are the seeds. Every seed counts in every
+document, however many others hold it, so an item is found in each of its copies. One
+pass finds the seeds in every whole document, places the item where most of them agree,
+and scores that passage by Smith-Waterman alignment.
 
 Test items are taken in blocks of bounded size, each sent to all tasks; documents are
 never shuffled, so neither hot sources nor popular items gather in one task.
@@ -18,14 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starload.llm.words import PUNCTUATION, chunks, gram_hashes, word_hashes
 
 SEED_WORDS = 3
 BLOCK_ITEMS = 20_000  # test items sent to the tasks at once
 BLOCK_CHARS = 20_000_000
-RARE_FACTOR = 4  # a kept seed occurs in at most this many times the documents of the item's median seed
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SCORE = 0.5  # of the score of an exact copy
 
@@ -86,7 +83,6 @@ def _find_block(docs: DataFrame, block: pa.Table) -> DataFrame | None:
         return None
     grams = [gram_hashes(words, SEED_WORDS) for _, words in items]
     seeds = np.unique(np.concatenate(grams))
-    shared_seeds = spark.sparkContext.broadcast(seeds)
 
     def held(words: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``words`` where a wanted seed starts, and the seeds' numbers."""
@@ -95,28 +91,13 @@ def _find_block(docs: DataFrame, block: pa.Table) -> DataFrame | None:
         places = np.flatnonzero(wanted[number] == found)
         return places, number[places]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared_seeds.value), np.int64)
-        for batch in batches:
-            for _, words in _words(batch["text"]):
-                total[np.unique(held(words, shared_seeds.value)[1])] += 1
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["seed", "n"])
-
-    in_documents = np.zeros(len(seeds), np.int64)
-    counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    for row in counts.collect():  # at most one row for each seed of the block
-        in_documents[row["seed"]] = row["n"]
-
     pairs = []  # seed number, item's place in the list, position in the item
     for i, own in enumerate(grams):
-        number = np.searchsorted(seeds, own)
-        rare = np.flatnonzero(in_documents[number] <= RARE_FACTOR * max(1, np.median(in_documents[number])))
-        pairs.append(np.stack([number[rare], np.full(len(rare), i), rare]))
+        pairs.append(np.stack([np.searchsorted(seeds, own), np.full(len(own), i), np.arange(len(own))]))
     pairs = np.concatenate(pairs, axis=1)
     pairs = pairs[:, np.argsort(pairs[0], kind="stable")]
-    kept, first = np.unique(pairs[0], return_index=True)
-    index = spark.sparkContext.broadcast((seeds[kept], np.append(first, pairs.shape[1]), pairs[1:], items))
+    first = np.searchsorted(pairs[0], np.arange(len(seeds) + 1))
+    index = spark.sparkContext.broadcast((seeds, first, pairs[1:], items))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, first, pairs, items = index.value

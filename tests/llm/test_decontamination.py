@@ -64,3 +64,12 @@ def test_blocks_of_items_give_the_same_rows(spark, monkeypatch):
     found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((f["doc_id"], f["item_id"], f["score"], f["start_word"], f["end_word"]) for f in found) == [
         (i, i, 1.0, 1, 13) for i in range(7)]
+
+
+def test_edited_copies_are_found_however_many_documents_hold_them(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = " ".join("changed" if i % 5 == 4 else w for i, w in enumerate(item))
+    tests = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for copies in (3, 300):
+        docs = spark.createDataFrame([(d, f"before {edited} after") for d in range(copies)], "doc_id long, text string")
+        assert sorted(f["doc_id"] for f in decontamination.find_leaks(docs, tests).collect()) == list(range(copies))
