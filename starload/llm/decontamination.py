@@ -2,8 +2,9 @@
 
 Three-word sequences of the test items are the seeds. Every seed counts in every
 document, however many others hold it, so an item is found in each of its copies. One
-pass finds the seeds in every whole document, places the item where most of them agree,
-and scores that passage by Smith-Waterman alignment.
+pass finds the seeds in every whole document and scores the surroundings of each of them
+by Smith-Waterman alignment. Only places with too few of the item's words to reach the
+lowest score are left out, which spares most phrases of ordinary language the alignment.
 
 Test items are taken in blocks of bounded size, each sent to all tasks; documents are
 never shuffled, so neither hot sources nor popular items gather in one task.
@@ -53,6 +54,32 @@ def align(text: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
     return best[0] / (MATCH * len(item)), best[1], best[2]
 
 
+def best_place(words: np.ndarray, item: np.ndarray, begins: np.ndarray) -> tuple[float, int, int]:
+    """The best alignment near any of ``begins``, the sorted places where seeds put the item's start.
+
+    A passage that reaches ``MIN_SCORE`` has at most ``spare`` words more than the item, so
+    it lies within that distance of the place of each of its seeds. Places whose reaches
+    overlap are aligned as one. A reach without enough of the item's words is passed over.
+    """
+    spare = int(MATCH * len(item) * (1 - MIN_SCORE) / -GAP)
+    best = (0.0, 0, 0)
+    for near in np.split(begins, np.flatnonzero(np.diff(begins) > len(item) + 2 * spare) + 1):
+        low = max(0, int(near[0]) - spare)
+        part = words[low:int(near[-1]) + len(item) + spare]
+        if min(np.isin(item, part).sum(), np.isin(part, item).sum()) >= MIN_SCORE * len(item):
+            score, start, end = align(part, item)
+            if score > best[0]:
+                best = (score, low + start, low + end)
+    return best
+
+
+def _held(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``hashes`` of those that the sorted ``wanted`` holds, and their numbers there."""
+    number = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
+    places = np.flatnonzero(wanted[number] == hashes)
+    return places, number[places]
+
+
 def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(row, word hashes) of every text; case and punctuation don't count."""
     for first, last, data, offsets in chunks(pc.utf8_lower(texts)):
@@ -84,43 +111,40 @@ def _find_block(docs: DataFrame, block: pa.Table) -> DataFrame | None:
     grams = [gram_hashes(words, SEED_WORDS) for _, words in items]
     seeds = np.unique(np.concatenate(grams))
 
-    def held(words: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``words`` where a wanted seed starts, and the seeds' numbers."""
-        found = gram_hashes(words, SEED_WORDS)
-        number = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
-        places = np.flatnonzero(wanted[number] == found)
-        return places, number[places]
-
     pairs = []  # seed number, item's place in the list, position in the item
     for i, own in enumerate(grams):
         pairs.append(np.stack([np.searchsorted(seeds, own), np.full(len(own), i), np.arange(len(own))]))
     pairs = np.concatenate(pairs, axis=1)
     pairs = pairs[:, np.argsort(pairs[0], kind="stable")]
     first = np.searchsorted(pairs[0], np.arange(len(seeds) + 1))
-    index = spark.sparkContext.broadcast((seeds, first, pairs[1:], items))
+    vocabulary, numbers = np.unique(np.concatenate([words for _, words in items]), return_inverse=True)
+    numbers = np.split(numbers, np.cumsum([len(words) for _, words in items])[:-1])
+    index = spark.sparkContext.broadcast((seeds, first, pairs[1:], items, vocabulary, numbers))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, first, pairs, items = index.value
+        seeds, first, (owner, place), items, vocabulary, numbers = index.value
         for batch in batches:
             ids, out = batch["doc_id"].to_pylist(), []
             for row, words in _words(batch["text"]):
-                places, numbers = held(words, wanted)
+                places, seed = _held(gram_hashes(words, SEED_WORDS), seeds)
                 if not len(places):
                     continue
-                times = first[numbers + 1] - first[numbers]
-                at = np.repeat(first[numbers] - np.cumsum(times) + times, times) + np.arange(times.sum())
-                begins = np.repeat(places, times) - pairs[1][at]
-                order = np.lexsort((begins, pairs[0][at]))
-                which, begins = pairs[0][at][order], begins[order]
-                for group in np.split(np.arange(len(which)), np.flatnonzero(np.diff(which)) + 1):
+                times = first[seed + 1] - first[seed]
+                at = np.repeat(first[seed] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                which, begins = owner[at], np.repeat(places, times) - place[at]
+                some = np.unique(which)
+                present = np.zeros(len(vocabulary), np.int64)
+                present[_held(words, vocabulary)[1]] = 1
+                lengths = np.array([len(numbers[i]) for i in some])
+                common = np.add.reduceat(present[np.concatenate([numbers[i] for i in some])], np.cumsum(lengths) - lengths)
+                keep = np.isin(which, some[common >= MIN_SCORE * lengths])
+                order = np.lexsort((begins[keep], which[keep]))
+                which, begins = which[keep][order], begins[keep][order]
+                for group in np.split(np.arange(len(which)), np.flatnonzero(np.diff(which)) + 1) if len(which) else []:
                     item_id, item = items[which[group[0]]]
-                    slack = max(2, len(item) // 4)
-                    near = np.searchsorted(begins[group], begins[group] + slack, side="right") - np.arange(len(group))
-                    begin = int(begins[group][int(np.argmax(near))]) - slack
-                    low = max(0, begin)
-                    score, start, end = align(words[low:max(0, begin + len(item) + 3 * slack)], item)
+                    score, start, end = best_place(words, item, begins[group])
                     if score >= MIN_SCORE:
-                        out.append((ids[row], item_id, score, low + start, low + end))
+                        out.append((ids[row], item_id, score, start, end))
             columns = list(zip(*out, strict=True)) or [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],

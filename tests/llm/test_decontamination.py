@@ -73,3 +73,26 @@ def test_edited_copies_are_found_however_many_documents_hold_them(spark):
     for copies in (3, 300):
         docs = spark.createDataFrame([(d, f"before {edited} after") for d in range(copies)], "doc_id long, text string")
         assert sorted(f["doc_id"] for f in decontamination.find_leaks(docs, tests).collect()) == list(range(copies))
+
+
+def test_an_edited_item_is_found_behind_a_longer_quotation_of_it(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = ["changed" if i % 4 == 3 else w for i, w in enumerate(item)]
+    text = item[:16] + ["other"] * 500 + edited
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(item[:16]))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(f["doc_id"], f["start_word"], f["end_word"]) for f in found] == [(1, 516, 555)]
+
+
+def test_best_place_equals_alignment_of_the_whole_text():
+    r = np.random.default_rng(8)
+    for _ in range(300):
+        item, text = r.integers(0, 30, 20), r.integers(0, 60, 400)
+        for at in r.integers(0, 360, 2):
+            copy = np.insert(item, r.integers(0, 20, r.integers(0, 12)), 99)
+            copy[r.integers(0, len(copy), 3)] = 98
+            text[at:at + len(copy)] = copy
+        begins = sorted(p - q for q in range(18) for p in range(398) if (text[p:p + 3] == item[q:q + 3]).all())
+        whole = decontamination.align(text, item)
+        if begins and whole[0] >= decontamination.MIN_SCORE:
+            assert decontamination.best_place(text, item, np.array(begins))[0] == whole[0]
