@@ -16,8 +16,9 @@ at least 0.8; a component holds all documents reachable by links.
   with each other, so a large group of copies never becomes all of its pairs.
 
 Before that, a sketch (the smallest hashes of each set) leaves out texts that share
-next to nothing: with four fifths of the shingles in common, a set would fail that
-test with a chance below 1e-13, comparable to a collision of the 64-bit hashes.
+next to nothing. A set that its sketch holds whole never fails that test if it has a
+partner; a larger one with four fifths of the shingles in common would fail it with a
+chance below 1e-13, comparable to a collision of the 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -135,7 +136,10 @@ def _possible(classes: DataFrame) -> DataFrame:
     low = classes.select("doc", "n_shingles", F.explode("sketch").alias("hash"))
     shared = low.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     whole = F.first("n_shingles")
-    enough = F.when(whole <= SKETCH, F.ceil(whole * F.lit(4) / 5)).otherwise(SKETCH_SHARED)
+    # A partner has four fifths of the set at least. The largest one has all of it and a
+    # quarter more, but its sketch may cut off what exceeds SKETCH.
+    cut_off = F.floor(whole * F.lit(5) / 4) - SKETCH
+    enough = F.when(whole <= SKETCH, F.least(F.ceil(whole * F.lit(4) / 5), whole - cut_off)).otherwise(SKETCH_SHARED)
     return (low.join(shared, "hash").groupBy("doc").agg(F.count(F.lit(1)).alias("n"), enough.alias("enough"))
             .where("n >= enough").select("doc"))
 

@@ -61,6 +61,35 @@ def test_components_equal_brute_force(spark):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute(rows)
 
 
+def test_texts_longer_than_a_sketch_link_with_shorter_ones(spark):
+    r = random.Random(11)
+    rows = []
+    for pair in range(400):
+        words = [f"w{r.randrange(10**9)}" for _ in range(r.choice([43, 44]))]
+        rows += [(2 * pair, " ".join(words[:36])), (2 * pair + 1, " ".join(words))]
+    got = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {g["doc_id"]: g["component_id"] for g in got} == {i: i - i % 2 for i, _ in rows}
+
+
+def test_sketches_of_linked_sets_share_enough(spark):
+    r = np.random.default_rng(12)
+    rows, doc = [], 0
+    for a in range(1, 60):
+        for b in range(a, a * 5 // 4 + 1):
+            both = -(-4 * (a + b) // 9)  # the fewest common hashes of linked sets
+            for _ in range(5):
+                hashes = r.integers(-2**63, 2**63, a + b - both)
+                one, two = hashes[:a], hashes[a - both:]
+                # The worst case as well: what only the larger set has comes first in its sketch.
+                if r.random() < 0.5 and a <= near_duplicates.SKETCH:
+                    hashes.sort()
+                    one, two = hashes[::-1][:a], hashes[::-1][a - both:]
+                rows += [(doc, a, np.sort(one)[:near_duplicates.SKETCH].tolist()), (doc + 1, b, np.sort(two)[:near_duplicates.SKETCH].tolist())]
+                doc += 2
+    classes = spark.createDataFrame(rows, "doc long, n_shingles long, sketch array<long>")
+    assert near_duplicates._possible(classes).count() == len(rows)
+
+
 def test_linked_sets_always_share_a_signature():
     r = np.random.default_rng(6)
     for n in [*range(1, 40), 100, 333]:
