@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,8 @@ LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SAMPLE_ROWS = 20_000  # the classifier is fitted on about this many labelled rows
 LEXICON = 5_000
 MIN_TOXIC, MIN_LIFT, MIN_Z = 5, 4.0, 5.0  # a marking word: so often, so much likelier, so surely
-MAX_TOKEN = 200  # longer runs of letters and look-alikes are no disguised word
+REMEMBERED = 200  # readings of tokens up to this length are kept for their next occurrence
+SETTLE = 64  # characters after which a decoder sets aside what all its readings agree on
 
 # Character classes of the language model: 0 no letter, 1 to 26 the letters, 27 other characters.
 CLASSES = 28
@@ -79,7 +81,10 @@ def count_characters(docs: DataFrame) -> np.ndarray:
 
 
 def decode(token: str, language: np.ndarray) -> str:
-    """The likeliest reading of a lower-case token; a tab marks a gap between its characters."""
+    """The likeliest reading of a lower-case token; a tab marks a gap between its characters.
+
+    Time grows with the token's length only, so tokens of any length are read whole.
+    """
     arcs: list[list[tuple[str, float]]] = []
     i = 0
     while i < len(token):
@@ -96,7 +101,8 @@ def decode(token: str, language: np.ndarray) -> str:
         i = run
     kind = lambda c: _CLASS[ord(c)] if ord(c) < 128 else 27
     states: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
-    for options in [*arcs, [(" ", 0.0)]]:
+    settled = []
+    for step, options in enumerate([*arcs, [(" ", 0.0)]], 1):
         after: dict[tuple[int, int, int], tuple[float, str]] = {}
         for (a, b, c), (score, text) in states.items():
             for letters, cost in options:
@@ -108,7 +114,11 @@ def decode(token: str, language: np.ndarray) -> str:
                 if (x, y, z) not in after or after[x, y, z][0] < now:
                     after[x, y, z] = (now, text + letters)
         states = after
-    return max(states.values())[1].strip()
+        if step % SETTLE == 0:
+            agreed = commonprefix([text for _, text in states.values()])
+            settled.append(agreed)
+            states = {last: (score, text[len(agreed):]) for last, (score, text) in states.items()}
+    return ("".join(settled) + max(states.values())[1]).strip()
 
 
 def disguised(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]]:
@@ -131,7 +141,7 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     length = ends - begins
     total = np.concatenate([[0], np.cumsum(odd)])
-    wanted = np.flatnonzero((total[ends] > total[begins]) & (length <= MAX_TOKEN) & (length > 2))
+    wanted = np.flatnonzero((total[ends] > total[begins]) & (length > 2))
     texts = np.searchsorted(offsets, begins, side="right") - 1
     for i in wanted:
         yield int(texts[i]), data[begins[i]:ends[i]].tobytes().decode("ascii")
@@ -142,7 +152,7 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]
                         & _GAP[data[ends[:-1].clip(max=len(data) - 1)]] & (texts[1:] == texts[:-1]))
         change = np.flatnonzero(np.diff(np.concatenate([[False], next_to, [False]]).astype(np.int8)))
         for first, last in zip(change[::2], change[1::2], strict=True):
-            if 2 <= last - first <= MAX_TOKEN:
+            if last - first >= 2:
                 yield int(texts[first]), "\t".join(chr(data[begins[i]]) for i in range(first, last + 1))
 
 
@@ -163,7 +173,8 @@ def restored_words(texts: pa.Array, language: np.ndarray) -> Iterator[tuple[int,
 @lru_cache(maxsize=1)
 def _reader(language: bytes):
     table = np.frombuffer(language, np.float32).reshape([CLASSES] * 4)
-    return lru_cache(maxsize=200_000)(lambda token: decode(token, table))
+    remembered = lru_cache(maxsize=200_000)(lambda token: decode(token, table))
+    return lambda token: remembered(token) if len(token) <= REMEMBERED else decode(token, table)
 
 
 def _evidence(model: Model, texts: pa.Array) -> np.ndarray:

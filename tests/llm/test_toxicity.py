@@ -40,6 +40,16 @@ def test_decodes_disguised_words(model):
         assert toxicity.decode(token, model.language) == word
 
 
+def test_length_never_decides_whether_a_place_is_read(spark, model):
+    words = (PLAIN * 4)[:45]
+    words[20:20] = ["idiot", "moron", "stupid"]
+    spaced = " ".join("".join(words))
+    stretched = "the house idi" + "o" * 300 + "t was near m" + "o" * 5000 + "ron water stupi" + "d" * 250
+    rows = [(1, spaced), (2, stretched), (3, " ".join("".join(PLAIN * 4))), (4, "wat3r" * 20_000)]
+    scored = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert {s["doc_id"]: s["toxicity"] >= 0.5 for s in scored} == {1: True, 2: True, 3: False, 4: False}
+
+
 def test_finds_disguised_places_but_not_plain_text():
     texts = ["Plain text, 12 apples & 3.5 pears!!", "an 1d10t", "i d i o t", "x", "", "m.o.r.o.n now", "sooo", "a b"]
     offsets = np.cumsum([0, *map(len, texts)])
