@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -32,6 +33,7 @@ LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SAMPLE_ROWS = 20_000  # the classifier is fitted on about this many labelled rows
 LEXICON = 5_000
 MIN_TOXIC, MIN_LIFT, MIN_Z = 5, 4.0, 5.0  # a marking word: so often, so much likelier, so surely
+RARE_PUNCTUATION = -8.0  # log-probability that a symbol other than "!" ends a word without being a letter
 REMEMBERED = 200  # readings of tokens up to this length are kept for their next occurrence
 SETTLE = 64  # characters after which a decoder sets aside what all its readings agree on
 
@@ -43,6 +45,7 @@ _CLASS[128:] = 27
 _LETTER = (_CLASS > 0) & (_CLASS < 27)
 _DIGIT = np.isin(np.arange(256), [ord(c) for c in LOOKS_LIKE if c.isdigit()])
 _LIKE = np.isin(np.arange(256), [ord(c) for c in LOOKS_LIKE])
+_SYMBOL = _LIKE & ~_DIGIT
 _GAP = np.isin(np.arange(256), [ord(c) for c in " .-_*"])
 
 
@@ -83,8 +86,10 @@ def count_characters(docs: DataFrame) -> np.ndarray:
 def decode(token: str, language: np.ndarray) -> str:
     """The likeliest reading of a lower-case token; a tab marks a gap between its characters.
 
-    Time grows with the token's length only, so tokens of any length are read whole.
+    Symbols behind the last letter may also be punctuation, which is read as a space. Time
+    grows with the token's length only, so tokens of any length are read whole.
     """
+    tail = len(token.rstrip("\t" + "".join(LOOKS_LIKE)))
     arcs: list[list[tuple[str, float]]] = []
     i = 0
     while i < len(token):
@@ -98,6 +103,8 @@ def decode(token: str, language: np.ndarray) -> str:
             arcs.append([(x, 0.0) for x in letters])
         else:  # a run may stand for one letter or two
             arcs.append([(x * n, 0.0 if n == min(2, run - i) or run - i > 2 else -3.0) for x in letters for n in (1, 2)])
+        if i >= tail and token[i] in LOOKS_LIKE and not token[i].isdigit():
+            arcs[-1].append((" ", 0.0 if token[i] == "!" else RARE_PUNCTUATION))
         i = run
     kind = lambda c: _CLASS[ord(c)] if ord(c) < 128 else 27
     states: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
@@ -109,6 +116,8 @@ def decode(token: str, language: np.ndarray) -> str:
                 x, y, z, now = a, b, c, score + cost
                 for letter in letters:
                     k = kind(letter)
+                    if k == z == 0 and (x or y):  # still the gap that ended the word
+                        continue
                     now += float(language[x, y, z, k])
                     x, y, z = y, z, k
                 if (x, y, z) not in after or after[x, y, z][0] < now:
@@ -121,6 +130,31 @@ def decode(token: str, language: np.ndarray) -> str:
     return ("".join(settled) + max(states.values())[1]).strip()
 
 
+def _tokens(part: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of the runs of letters and look-alikes within one text."""
+    begins = part.copy()
+    begins[1:] &= ~part[:-1] | edge[1:-1]
+    ends = part.copy()
+    ends[:-1] &= ~part[1:] | edge[1:-1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def doubtful(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]]:
+    """(text's index, token for ``decode``) of every token with a symbol that follows a
+    letter or another symbol: a disguised letter ("a$$") or just punctuation ("yes!")."""
+    if len(data) < 3:
+        return
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    symbol = np.flatnonzero(_SYMBOL[data[1:]] & (_LETTER | _SYMBOL)[data[:-1]] & ~edge[1:-1]) + 1
+    begins, ends = _tokens(_LETTER[data] | _LIKE[data], edge)
+    wanted = np.unique(np.searchsorted(begins, symbol, side="right") - 1)
+    wanted = wanted[ends[wanted] - begins[wanted] > 2]
+    texts = np.searchsorted(offsets, begins[wanted], side="right") - 1
+    for text, begin, end in zip(texts, begins[wanted], ends[wanted], strict=True):
+        yield int(text), data[begin:end].tobytes().decode("ascii")
+
+
 def disguised(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]]:
     """(text's index, token for ``decode``) of every suspicious place in lower-case bytes."""
     if len(data) < 3:
@@ -133,12 +167,7 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]
     odd[:-1] |= _LIKE[data[:-1]] & letter[1:] & joined
     odd[1:] |= _DIGIT[data[1:]] & letter[:-1] & joined
     odd[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & joined[1:] & joined[:-1]
-    # Tokens: runs of letters and look-alikes within one text.
-    begins = part.copy()
-    begins[1:] &= ~part[:-1] | edge[1:-1]
-    ends = part.copy()
-    ends[:-1] &= ~part[1:] | edge[1:-1]
-    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    begins, ends = _tokens(part, edge)
     length = ends - begins
     total = np.concatenate([[0], np.cumsum(odd)])
     wanted = np.flatnonzero((total[ends] > total[begins]) & (length > 2))
@@ -163,7 +192,8 @@ def restored_words(texts: pa.Array, language: np.ndarray) -> Iterator[tuple[int,
     for first, last, data, offsets in chunks(texts):
         words, at = word_hashes(data, offsets, PUNCTUATION)
         rows = np.repeat(np.arange(len(at) - 1), np.diff(at))
-        found = [(row, word) for row, token in disguised(LOWER_ASCII[data], offsets) for word in read(token).split()]
+        lower = LOWER_ASCII[data]
+        found = [(row, word) for row, token in chain(disguised(lower, offsets), doubtful(lower, offsets)) for word in read(token).split()]
         if found:
             more, _ = word_hashes(*next(chunks(pa.array([" ".join(w for _, w in found)])))[2:], PUNCTUATION)
             words, rows = np.concatenate([words, more]), np.concatenate([rows, [row for row, _ in found]])

@@ -40,6 +40,18 @@ def test_decodes_disguised_words(model):
         assert toxicity.decode(token, model.language) == word
 
 
+def test_symbols_at_the_end_are_letters_or_punctuation(spark, model):
+    for token, word in [("worthle$$", "worthless"), ("id!0+", "idiot"), ("1d10t!!", "idiot"), ("morning!", "morning"), ("bread!!!", "bread")]:
+        assert toxicity.decode(token, model.language) == word
+    texts = ["a$$ and sh!+", "yes!", "12 $5 a! +", "", "@$$"]
+    offsets = np.cumsum([0, *map(len, texts)])
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    assert list(toxicity.doubtful(data, offsets)) == [(0, "a$$"), (0, "sh!+"), (1, "yes!"), (4, "@$$")]
+    rows = [(1, "the house worthle$$ was near worthle$$ water"), (2, "the house! was near water!! and people+ came$")]
+    scored = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert {s["doc_id"]: s["toxicity"] >= 0.5 for s in scored} == {1: True, 2: False}
+
+
 def test_length_never_decides_whether_a_place_is_read(spark, model):
     words = (PLAIN * 4)[:45]
     words[20:20] = ["idiot", "moron", "stupid"]
