@@ -15,9 +15,10 @@ so it is computed set-based instead:
 * **Patient history (Type 2).** Each day whose tracked values (name, city, state,
   zip) differ from the previous day's opens a version and closes the previous one;
   existing patients open on the first drop date, new ones on the day they arrive.
-* **Visits.** A line of day *d* resolves against patients that exist by day *d*;
-  of lines sharing a visit key the earliest (day, arrival, path, line) is inserted
-  unless the key was already known.
+* **Visits.** Every load reads all files again, so a line whose patient is created on
+  a later day is loaded on that day. A line's day is the later of the two; of lines
+  sharing a visit key the earliest (day, arrival, path, line) is inserted unless the
+  key was already known.
 
 Per-patient windows hold one row per day that touches the patient, so no group is
 larger than the number of drop dates.
@@ -128,16 +129,17 @@ def patient_history(timeline: DataFrame, first_day) -> DataFrame:
 def replay_visits(visits: DataFrame, staged_visits: DataFrame, patients: DataFrame,
                   created: DataFrame, clinics: DataFrame, doctors: DataFrame,
                   procedures: DataFrame) -> DataFrame:
-    """Visits after loading every day in order: a line resolves only against patients
-    that exist by its day; the earliest line of an unknown key is inserted."""
+    """Visits after loading every day in order: a line is loaded on its own day or, if
+    later, on the day its patient is created; the earliest line of an unknown key is
+    inserted."""
     classified = ing.classify_visits(staged_visits, clinics, patients, doctors, procedures)
     day = P.parse_yyyymmdd(F.col("visit_date"))
     late = created.withColumnRenamed("patient_id", "_pid")
     c = (classified.join(staged_visits.select("file_path", "line_no", day.alias("_day")),
                          ["file_path", "line_no"])
          .join(late, F.col("patient_id") == F.col("_pid"), "left")
-         .where(F.col("reason").isNull()
-                & (F.col("created_day").isNull() | (F.col("created_day") <= F.col("_day")))))
+         .where(F.col("reason").isNull())
+         .withColumn("_day", F.greatest("_day", "created_day")))
     resolved = c.select(*ing.RESOLVED_COLUMNS, "arrived_ts", "_day")
     first = (resolved.groupBy(*ing.VISIT_KEY)
              .agg(F.min(F.struct("_day", "arrived_ts", "file_path", "line_no", "charge")).alias("_f"))

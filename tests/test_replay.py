@@ -10,6 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from starload.jobs import replay
+from starload.plans import ingest
+from starload.plans.replay import replay_daily_loads
+from starload.sources.tables import Tables
 
 EMAIL = re.compile(r"^\w+(?:[.-]\w+)*@\w+(?:[.-]\w+)*\.\w{2,3}\Z")
 ADDRESS = ["address", "city", "state", "zip_code"]
@@ -98,3 +101,14 @@ def test_backfill_matches_day_by_day_loads(spark, request, dataset):
     root = request.getfixturevalue(dataset)
     got = sorted(tuple(r) for r in replay.replay_daily_loads(spark, root).collect())
     assert got == simulate(root)
+
+
+@pytest.mark.parametrize("dataset", ["sf0001", "odd"])
+def test_backfill_has_the_visits_of_one_load_of_all_files(spark, request, dataset):
+    t = Tables(spark, request.getfixturevalue(dataset))
+    patients = ingest.upsert_patients(t.patients, ingest.stage_patients(t.patient_drops))
+    lines = ingest.classify_visits(ingest.stage_visits(t.visit_drops), t.clinics, patients, t.doctors, t.procedure_catalog)
+    loaded = ingest.insert_new_visits(t.visits, ingest.resolved_visits(lines)).drop("visit_id")
+    replayed = replay_daily_loads(t, t.visit_drops, t.patient_drops)["visits"].drop("visit_id")
+    assert replayed.exceptAll(loaded).count() == 0
+    assert loaded.exceptAll(replayed).count() == 0
