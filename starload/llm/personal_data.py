@@ -4,7 +4,9 @@ Strict patterns with their checks (Luhn, value ranges, digit counts) give the ba
 spans, which are always kept. High-recall generators propose further spans: any number
 written in groups, and addresses spelled with "at" and "dot". Boosted trees, fitted to
 tell base spans from proposals that fail the checks, score the proposals by their format
-and the words before them; a threshold calibrated for precision selects what is added.
+and the words before them; a threshold calibrated for precision selects what is added. No
+base span can confirm a spelled address, so the trees learn that kind from the texts'
+plain addresses, rewritten in spelled form where they stand.
 
 Everything that touches the texts is a Spark expression; the trees become one as well.
 Only the features of a bounded sample of proposals reach the driver, to fit the trees.
@@ -92,8 +94,18 @@ def _with_features(text: Column, spans: Column) -> Column:
     return F.transform(spans, describe)
 
 
+def _spelled(emails: Column) -> Column:
+    """Plain addresses as they would look spelled with "at" and "dot", if they can be."""
+    def rewrite(s: Column) -> Column:
+        value = F.concat_ws(" [at] ", F.substring_index(s["value"], "@", 1),
+                            F.regexp_replace(F.substring_index(s["value"], "@", -1), r"\.", " [dot] "))
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("spelled_email").alias("kind"), value.alias("value"))
+    return F.filter(F.transform(emails, rewrite), lambda s: s["value"].rlike(rf"\A(?:{PROPOSALS['spelled_email']})\z"))
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """doc_id, the valid ``base`` spans and all ``proposed`` spans with their features.
+    """doc_id, the valid ``base`` spans, all ``proposed`` spans with their features, and
+    ``examples`` of spelled addresses, made from the plain ones, with theirs.
 
     The result is written and reread: it is all that later steps need of the texts, which
     are so read once.
@@ -101,7 +113,8 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = text.select("*", *[matches(F.col("text"), p, k).alias(k) for k, p in {**PATTERNS, **PROPOSALS}.items()])
     return materialize(found.select("doc_id", F.concat(*[F.filter(k, is_valid) for k in PATTERNS]).alias("base"),
-                                    _with_features(F.col("text"), F.concat(*PROPOSALS)).alias("proposed")), "spans")
+                                    _with_features(F.col("text"), F.concat(*PROPOSALS)).alias("proposed"),
+                                    _with_features(F.col("text"), _spelled(F.col("email"))).alias("examples")), "spans")
 
 
 def _apart(proposed: Column, base: Column) -> Column:
@@ -109,9 +122,12 @@ def _apart(proposed: Column, base: Column) -> Column:
 
 
 class Trees:
-    """Gradient-boosted trees of depth two for the logistic loss, on few, whole-number features."""
+    """Gradient-boosted trees of depth two for the logistic loss, on few, whole-number features.
+
+    ``kinds`` numbers each row's kind of proposal; each kind has a threshold of its own.
+    """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray):
+    def __init__(self, x: np.ndarray, y: np.ndarray, kinds: np.ndarray):
         self.start = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
         self.splits: list[tuple] = []
         score = np.full(len(y), self.start)
@@ -120,7 +136,7 @@ class Trees:
             tree = self._grow(x, y - p, p * (1 - p), 2)
             self.splits.append(tree)
             score += self._value(tree, x)
-        self.threshold = self._calibrate(score, y)
+        self.thresholds = {kind: self._calibrate(score[kinds == i], y[kinds == i]) for i, kind in enumerate(PROPOSALS)}
 
     def _grow(self, x, gradient, weight, depth):
         leaf = RATE * gradient.sum() / (weight.sum() + 1)
@@ -160,16 +176,27 @@ class Trees:
             return F.when(span[FEATURES[tree[0]]] <= tree[1], value(tree[2])).otherwise(value(tree[3]))
         return sum((value(t) for t in self.splits), F.lit(self.start))
 
+    def accept(self, span: Column) -> Column:
+        """True if the span's score reaches the threshold of its kind."""
+        least = F.element_at(F.create_map(*[F.lit(x) for pair in self.thresholds.items() for x in pair]), span["kind"])
+        return self.score(span) >= least - 1e-9
+
 
 def fit_trees(candidates: DataFrame) -> Trees:
-    """Trees that tell proposals confirmed by a base span from unconfirmed ones."""
-    def describe(p: Column) -> Column:
-        confirmed = F.exists("base", lambda b: (b["start"] <= p["start"] + 1) & (p["end"] <= b["end"] + 1))
-        return F.struct(*[p[f].alias(f) for f in FEATURES], confirmed.cast("int").alias("confirmed"))
+    """Trees that tell numbers confirmed by a base span, and examples of spelled addresses,
+    from unconfirmed numbers."""
+    def describe(p: Column, confirmed: Column) -> Column:
+        kind = F.when(p["kind"] == "number", 0).otherwise(1)
+        return F.struct(*[p[f].alias(f) for f in FEATURES], kind.alias("which"), confirmed.cast("int").alias("confirmed"))
+
+    def in_base(p: Column) -> Column:
+        return F.exists("base", lambda b: (b["start"] <= p["start"] + 1) & (p["end"] <= b["end"] + 1))
 
-    known = hashed_sample(candidates, SAMPLE_DOCUMENTS).select(F.explode(F.transform("proposed", describe)).alias("p"))
-    rows = np.array([tuple(r) for r in known.select("p.*").limit(SAMPLE_SPANS).collect()], dtype=float).reshape(-1, len(FEATURES) + 1)
-    return Trees(rows[:, :-1], rows[:, -1])
+    numbers = F.transform(F.filter("proposed", lambda p: p["kind"] == "number"), lambda p: describe(p, in_base(p)))
+    spelled = F.transform("examples", lambda p: describe(p, F.lit(True)))
+    known = hashed_sample(candidates, SAMPLE_DOCUMENTS).select(F.explode(F.concat(numbers, spelled)).alias("p"))
+    rows = np.array([tuple(r) for r in known.select("p.*").limit(SAMPLE_SPANS).collect()], dtype=float).reshape(-1, len(FEATURES) + 2)
+    return Trees(rows[:, :-2], rows[:, -1], rows[:, -2])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -182,7 +209,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     candidates = find_candidates(docs)
     trees = fit_trees(candidates)
-    likely = F.filter(_apart(F.col("proposed"), F.col("base")), lambda s: trees.score(s) >= trees.threshold - 1e-9)
+    likely = F.filter(_apart(F.col("proposed"), F.col("base")), trees.accept)
     return candidates.select("doc_id", "base", F.transform(
         likely, lambda s: F.struct(*[s[f].alias(f) for f in ("start", "end", "kind", "value")])).alias("added"))
 

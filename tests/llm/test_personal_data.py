@@ -53,3 +53,15 @@ def test_proposals_like_known_data_are_added_and_others_are_not(spark):
     assert [a["kind"] for a in found[1000]["added"]] == ["number"]
     assert not found[1001]["added"] and not found[1001]["base"]
     assert personal_data.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_spelled_addresses_are_added(spark):
+    r = random.Random(2)
+    name = lambda: "".join(r.choices("abcdefgh", k=r.randint(3, 9)))
+    rows = [(i, f"some text mail {name()}@{name()}.com today" if i % 2 else f"table row 12 {r.randrange(9)} 5 of the list") for i in range(400)]
+    rows += [(1000 + i, f"some text mail {name()} [at] {name()} [dot] com today") for i in range(30)]
+    rows += [(2000, "mail john(at)example(dot)com today"), (2001, "table row 12 4 5 of the list")]
+    found = {x["doc_id"]: x for x in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for doc in [*range(1000, 1030), 2000]:
+        assert [a["kind"] for a in found[doc]["added"]] == ["spelled_email"]
+    assert not found[2001]["added"]
