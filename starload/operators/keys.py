@@ -5,7 +5,8 @@ rows are range-partitioned on the ordering columns instead: partition *i* holds
 keys below those of partition *i + 1*. Each partition is sorted locally and numbers
 its rows; the numbered partitions are checkpointed once, a tiny per-partition count
 table turns into offsets with a running sum, and a broadcast join adds each
-partition's offset. The keys depend only on the ordering, never on how the input
+partition's offset. The input is written once first, so that counting it, sampling its
+range bounds and shuffling it don't compute it again. The keys depend only on the ordering, never on how the input
 happened to be partitioned. Inputs proven to hold at most ``SMALL_ROWS`` rows (most
 dimensions) are numbered by one bounded window task instead.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.session import checkpoint_root
+from starload.sources.snapshot import materialize
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -29,13 +31,18 @@ def _num_partitions(df: DataFrame) -> int:
 
 
 def assign_keys(df: DataFrame, order_by: list[str | Column], key_col: str,
-                start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
+                start: int | Column = 0, num_partitions: int | None = None,
+                landed: bool = False) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order_by`` order, with no gaps.
 
     ``order_by`` must be a total order (ties get distinct but arbitrary numbers).
     ``start`` is the current maximum key; it may be an int or a column of a one-row
-    frame already broadcast into the plan. Null ordering values sort first.
+    frame already broadcast into the plan. Null ordering values sort first. Pass
+    ``landed`` if ``df`` is a written table (or a projection of one) that is as cheap to
+    read again as a copy would be.
     """
+    if not landed:
+        df = materialize(df, "unnumbered")
     order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
     start_col = start if isinstance(start, Column) else F.lit(start)
     if num_partitions is None and df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:

@@ -5,6 +5,8 @@ read, so each merge is a full outer join of target and source on the match key,
 classification of every row (insert, update, unchanged, missing) and a projection.
 The caller writes the result to a new location (see ``sources.snapshot``).
 
+The classified join is written once; kept rows, new rows and their keys all come from it.
+
 Presence columns mark each side of an outer join, because a null key cannot tell
 "absent" from "null". Text comparisons ignore case and trailing blanks; by default
 a change to or from null counts as a change (``compat=True`` uses plain ``<>``,
@@ -22,6 +24,7 @@ from pyspark.sql.types import StringType
 from starload.functions.text import mark_deleted, norm
 from starload.operators.checks import IntegrityError
 from starload.operators.keys import assign_keys, max_key
+from starload.sources.snapshot import materialize
 
 _T, _S = "_t", "_s"
 
@@ -62,6 +65,29 @@ def require_unique(df: DataFrame, key_cols: Sequence[str], what: str) -> None:
         raise IntegrityError(f"{what}: duplicate keys in source, e.g. {dup}")
 
 
+def _matched(target: DataFrame, source: DataFrame, id_col: str, compare_cols: Sequence[str], what: str,
+             compat: bool = False, check_duplicates: bool = True) -> DataFrame:
+    """One written row per member of either side: ``old`` and ``new`` (the rows), ``held`` and
+    ``given`` (which of them exist) and ``differs``. Both sides are read once."""
+    t = target.withColumn("_in_t", F.lit(True)).alias(_T)
+    s = source.withColumn("_in_s", F.lit(True)).alias(_S)
+    joined = t.join(s, F.col(f"{_T}.{id_col}") == F.col(f"{_S}.{id_col}"), "full_outer")
+    held, given = (F.coalesce(F.col(c), F.lit(False)) for c in (f"{_T}._in_t", f"{_S}._in_s"))
+    matched = materialize(joined.select(
+        F.struct(*[F.col(f"{_T}.{c}") for c in target.columns]).alias("old"),
+        F.struct(*[F.col(f"{_S}.{c}") for c in source.columns]).alias("new"),
+        held.alias("held"), given.alias("given"), (held & given & changed(target, compare_cols, compat)).alias("differs")), "matched")
+    if check_duplicates:
+        require_unique(matched.where("given").select(F.col(f"new.{id_col}").alias(id_col)), [id_col], what)
+    return matched
+
+
+def _keyed(fresh: DataFrame, target: DataFrame, id_col: str, key_col: str) -> DataFrame:
+    """New rows with keys after the target's maximum, in the target's columns."""
+    keyed = assign_keys(fresh, [id_col], key_col, max_key(target, key_col), landed=True)
+    return keyed.withColumn(key_col, F.col(key_col).cast(target.schema[key_col].dataType)).select(*target.columns)
+
+
 def scd1_merge(target: DataFrame, source: DataFrame, id_col: str, key_col: str,
                update_cols: Sequence[str], compare_cols: Sequence[str] | None = None,
                mark_missing: str | None = None, compat: bool = False,
@@ -76,32 +102,19 @@ def scd1_merge(target: DataFrame, source: DataFrame, id_col: str, key_col: str,
     * Target-only rows stay, and with ``mark_missing`` set that column gets the
       ' (Deleted)' mark (once).
     """
-    compare_cols = list(compare_cols or update_cols)
-    if check_duplicates:
-        require_unique(source, [id_col], "scd1 merge")
-    cols = target.columns
-    t = target.withColumn("_in_t", F.lit(True)).alias(_T)
-    s = source.withColumn("_in_s", F.lit(True)).alias(_S)
-    j = t.join(s, F.col(f"{_T}.{id_col}") == F.col(f"{_S}.{id_col}"), "full_outer")
-    in_t = F.coalesce(F.col(f"{_T}._in_t"), F.lit(False))
-    in_s = F.coalesce(F.col(f"{_S}._in_s"), F.lit(False))
-    upd = in_t & in_s & changed(target, compare_cols, compat)
+    matched = _matched(target, source, id_col, compare_cols or update_cols, "scd1 merge", compat, check_duplicates)
 
     def pick(c: str) -> Column:
-        tc = F.col(f"{_T}.{c}")
+        value = F.col(f"old.{c}")
         if c in update_cols:
-            tc = F.when(upd, F.col(f"{_S}.{c}")).otherwise(tc)
+            value = F.when(F.col("differs"), F.col(f"new.{c}")).otherwise(value)
         if c == mark_missing:
-            tc = F.when(in_t & ~in_s, mark_deleted(F.col(f"{_T}.{c}"))).otherwise(tc)
-        return tc.alias(c)
+            value = F.when(~F.col("given"), mark_deleted(F.col(f"old.{c}"))).otherwise(value)
+        return value.alias(c)
 
-    kept = j.where(in_t).select(*[pick(c) for c in cols])
-    new_rows = j.where(~in_t).select(*[F.col(f"{_S}.{c}").alias(c) for c in cols if c != key_col])
-    start = max_key(target, key_col)
-    inserted = assign_keys(new_rows, [id_col], key_col, start)
-    key_type = target.schema[key_col].dataType
-    inserted = inserted.withColumn(key_col, F.col(key_col).cast(key_type)).select(*cols)
-    return kept.unionByName(inserted)
+    kept = matched.where("held").select(*[pick(c) for c in target.columns])
+    fresh = matched.where("not held").select(*[F.col(f"new.{c}") for c in target.columns if c != key_col])
+    return kept.unionByName(_keyed(fresh, target, id_col, key_col))
 
 
 def scd2_merge(target: DataFrame, source: DataFrame, id_col: str, key_col: str,
@@ -116,51 +129,20 @@ def scd2_merge(target: DataFrame, source: DataFrame, id_col: str, key_col: str,
     reverting a value opens a new version. New keys continue after the maximum in
     ascending ``id_col`` order. Validity is ``[start, end)``.
     """
-    if check_duplicates:
-        require_unique(source, [id_col], "scd2 merge")
-    cols = target.columns
+    types = {f.name: f.dataType for f in target.schema}
     as_of_col = F.lit(as_of).cast("date")
     history = target.where(F.coalesce(F.col(current_col), F.lit(0)) != 1)
-    current = target.where(F.col(current_col) == 1)
-    t = current.withColumn("_in_t", F.lit(True)).alias(_T)
-    s = source.withColumn("_in_s", F.lit(True)).alias(_S)
-    j = t.join(s, F.col(f"{_T}.{id_col}") == F.col(f"{_S}.{id_col}"), "full_outer")
-    in_t = F.coalesce(F.col(f"{_T}._in_t"), F.lit(False))
-    in_s = F.coalesce(F.col(f"{_S}._in_s"), F.lit(False))
-    diff = changed(current, tracked)
-    closes = in_t & (~in_s | diff)
-    opens = in_s & (~in_t | diff)
-
-    def target_row(closed: Column) -> list[Column]:
-        out = []
-        for c in cols:
-            v = F.col(f"{_T}.{c}")
-            if c == end_col:
-                v = F.when(closed, as_of_col).otherwise(v)
-            elif c == current_col:
-                v = F.when(closed, F.lit(0)).otherwise(v)
-            out.append(v.cast(target.schema[c].dataType).alias(c))
-        return out
-
-    kept_or_closed = j.where(in_t).select(*target_row(closes))
-    fresh_cols = []
-    for c in cols:
-        if c == key_col:
-            continue
-        if c == start_col:
-            v = as_of_col
-        elif c == end_col:
-            v = F.lit(None)
-        elif c == current_col:
-            v = F.lit(1)
-        else:
-            v = F.col(f"{_S}.{c}")
-        fresh_cols.append(v.cast(target.schema[c].dataType).alias(c))
-    fresh = j.where(opens).select(*fresh_cols)
-    start = max_key(target, key_col)
-    inserted = assign_keys(fresh, [id_col], key_col, start)
-    inserted = inserted.withColumn(key_col, F.col(key_col).cast(target.schema[key_col].dataType))
-    return history.unionByName(kept_or_closed).unionByName(inserted.select(*cols))
+    matched = _matched(target.where(F.col(current_col) == 1), source, id_col, tracked, "scd2 merge",
+                       check_duplicates=check_duplicates)
+    closes = ~F.col("given") | F.col("differs")
+    closed = {end_col: as_of_col, current_col: F.lit(0)}
+    kept = matched.where("held").select(*[
+        (F.when(closes, closed[c]).otherwise(F.col(f"old.{c}")) if c in closed else F.col(f"old.{c}")).cast(types[c]).alias(c)
+        for c in target.columns])
+    opened = {start_col: as_of_col, end_col: F.lit(None), current_col: F.lit(1)}
+    fresh = matched.where("given and (not held or differs)").select(*[
+        (opened[c] if c in opened else F.col(f"new.{c}")).cast(types[c]).alias(c) for c in target.columns if c != key_col])
+    return history.unionByName(kept).unionByName(_keyed(fresh, target, id_col, key_col))
 
 
 def scd2_merge_compat(target: DataFrame, source: DataFrame, id_col: str, key_col: str,

@@ -92,7 +92,7 @@ def conform_patients(patients: DataFrame) -> DataFrame:
 
 def first_load(conformed: DataFrame, id_col: str, key_col: str) -> DataFrame:
     """Key a conformed dimension 1, 2, ... in ascending ``id_col`` order."""
-    keyed = assign_keys(conformed, [id_col], key_col, 0)
+    keyed = assign_keys(conformed, [id_col], key_col, 0, landed=True)  # conforming is a projection
     return keyed.select(F.col(key_col).cast("int").alias(key_col), *conformed.columns)
 
 

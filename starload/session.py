@@ -1,9 +1,9 @@
 """Session construction and the shared work folder.
 
 Jobs that write intermediate snapshots put them under the folder named by the
-session setting ``spark.checkpoint.dir``. On a cluster that setting points at
-shared storage; only when it is unset (local runs, tests) is a fresh local folder
-created and recorded in the session.
+session setting ``spark.checkpoint.dir``. On a cluster that setting must point at
+shared storage; only in local mode, where one machine does all the work, may it be
+unset, and then each application gets a fresh local folder.
 """
 
 from __future__ import annotations
@@ -42,12 +42,19 @@ def build_session(master: str | None = None, app_name: str = "starload",
     return spark
 
 
+_local_roots: dict[str, str] = {}  # folders made for applications without the setting
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if unset."""
+    """The shared checkpoint folder, or a local one if it is unset in local mode."""
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="starload-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        context = spark.sparkContext
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
+        if context.applicationId not in _local_roots:
+            _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="starload-")
+        root = _local_roots[context.applicationId]
     try:
         spark.sparkContext.setCheckpointDir(root)
     except Exception:  # Spark Connect sessions have no SparkContext

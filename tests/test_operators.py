@@ -202,3 +202,38 @@ def test_small_side_broadcasts_only_within_both_bounds(spark, capsys):
         assert "BroadcastHashJoin" in plan(small_side(lookup, max_bytes=2000))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_merges_and_keys_compute_their_input_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(rows):
+        for batch in rows:
+            reads.add(batch.num_rows)
+            yield batch
+
+    source = spark.createDataFrame([(i, f"Clinic {i}", "Salem") for i in range(50)], SRC).mapInArrow(read, SRC)
+    target = spark.createDataFrame([(1, 1, "North", "Salem")], DIM)
+    assert scd1_merge(target, source, "clinic_id", "clinic_key", ["clinic_name"]).count() == 50
+    assert reads.value == 50
+    versions = spark.createDataFrame([], PDIM)
+    patients = source.selectExpr("bigint(clinic_id) as patient_id", "clinic_city as patient_city")
+    assert scd2_merge(versions, patients, "patient_id", "patient_key", ["patient_city"], dt.date(2025, 1, 1)).count() == 50
+    assert reads.value == 100
+    assert assign_keys(source, ["clinic_id"], "k", num_partitions=3).agg(F.max("k")).first()[0] == 50
+    assert reads.value == 150
+
+
+def test_a_missing_checkpoint_folder_is_local_or_an_error():
+    from types import SimpleNamespace
+
+    from starload.session import checkpoint_root
+
+    def session(master):
+        context = SimpleNamespace(master=master, applicationId=f"app-{master}", setCheckpointDir=lambda path: None)
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=context)
+
+    one = session("local[2]")
+    assert checkpoint_root(one) == checkpoint_root(one)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session("yarn"))
