@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import decontamination, mixing, near_duplicates, page_text, personal_data, repeats, token_files, toxicity, vector_search
+from starload.llm import (decontamination, mixing, near_duplicates, packing, page_text, personal_data, repeats, resampling, token_files,
+                          toxicity, vector_search)
 from starload.session import new_work_dir
 
 
@@ -74,3 +75,15 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_text(_table(spark, sf_dir, "pages"))
+
+
+def resample_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and a quarter drawn by it."""
+    return resampling.resample(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 4,096 tokens."""
+    packed = packing.pack(_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", F.col("offset").cast("long").alias("offset"))
