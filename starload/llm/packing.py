@@ -33,7 +33,7 @@ from starload.sources.snapshot import materialize
 CAPACITY = 4096
 END_ID = 1
 BATCH = 64  # documents tokenised at once
-KNOWN_WORDS, LONG_WORD = 1_000_000, 40  # words remembered by a task, and their longest
+KNOWN_WORDS, LONG_WORD = 1_000_000, 40  # words remembered by a Python process, and their longest
 BETWEEN = "\x01"  # stands between words that are tokenised together
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, nth long"
@@ -86,6 +86,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """The process's encoder: later tasks know the words of earlier ones."""
+    return WordEncoder(definition)
+
+
 def cut(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """The pieces of all documents, each with its number among the pieces of its length that
     the same task made (``part``, ``nth``)."""
@@ -94,7 +100,7 @@ def cut(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id:
     names = [f.split()[0] for f in PIECES.split(", ")]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, end = WordEncoder(shared.value), TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
+        encoder, part, end = _encoder(shared.value), TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for first in range(0, batch.num_rows, BATCH):

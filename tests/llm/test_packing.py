@@ -16,7 +16,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_every_token_has_its_place(spark):
     rng = random.Random(1)
-    words = ["Über", "thon,", "it's", "éa", "́x", "a\nb", "A\x01b", "\x01", "", "12,50", "日本語", "ΣΑΣ", "İx", " ", "<|endoftext|>", "\x1c"]
+    words = ["Über", "thon,", "it's", "éa", "́x", "a\nb", "A\x01b", "\x01", "Thon?!.", "ß.", "!", "a?b", "it's,", "", "12,50", "日本語", "ΣΑΣ", "İx", " ", "<|endoftext|>", "\x1c"]
     docs = [(i, " ".join(rng.choices(words, k=rng.randrange(60)))) for i in range(300)]
     docs += [(300, None), (301, ""), (302, "very long " * 3_000), (7, "repeated ID"), (None, "no ID"), (303, "w" * 9_000)]
     given = spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id long, text string, piece int").repartition(5)
