@@ -597,7 +597,7 @@ REFRESH_AS_OF = dt.date(2025, 1, 1)
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Run a first warehouse refresh into a fresh folder and report its table sizes."""
-    from starload.plans.loads import refresh_warehouse as refresh
+    from starload.plans.refresh import refresh_warehouse as refresh
     from starload.session import new_work_dir
     out = refresh(spark, Tables(spark, root), new_work_dir(spark, "warehouse"), REFRESH_AS_OF)
     return row_counts(out, WAREHOUSE_TABLES)
