@@ -93,6 +93,12 @@ def clock_hour(c: str | Column) -> Column:
     return F.split(col_(c), ":").getItem(0).try_cast("int")
 
 
+def clock_seconds(c: str | Column) -> Column:
+    """Seconds since midnight of an HH:mm:ss text, or null if it is none."""
+    part = [F.substring(col_(c), at, 2).cast("int") for at in (1, 4, 7)]
+    return F.when(col_(c).rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"), part[0] * 3600 + part[1] * 60 + part[2])
+
+
 def shift_hours(start: str | Column, end: str | Column) -> Column:
     """Hours worked in a shift counted on hour boundaries, wrapping past midnight.
 

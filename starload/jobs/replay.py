@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.plans import replay
+from starload.plans import ingest, replay
 from starload.session import new_work_dir
 from starload.sources.snapshot import write_snapshot
 from starload.sources.tables import Tables
@@ -21,3 +21,13 @@ def replay_daily_loads(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "replay")
     written = {name: write_snapshot(df, os.path.join(work, name)) for name, df in out.items()}
     return written["dim_patients"]
+
+
+def replay_patient_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every patient version that loading the drop dates in order would open, with the dates
+    on which it opened and closed."""
+    t = Tables(spark, root)
+    staged = ingest.stage_patients(t.patient_drops)
+    timeline, _ = replay.patient_timeline(t.patients, staged)
+    history = replay.patient_history(timeline, replay.first_drop_day(staged, ingest.stage_visits(t.visit_drops)))
+    return history.drop("patient_key")

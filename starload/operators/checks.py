@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -75,12 +75,8 @@ def check_domain(df: DataFrame, column: str, allowed: Iterable, id_col: str) ->
             .select(id_col, column))
 
 
-def check_widths(df: DataFrame, widths: dict[str, int], id_cols: list[str]) -> DataFrame:
-    """(ids..., column_name, value) for every text value longer than its width."""
-    bad = F.array_compact(F.array(*[
-        F.when(F.length(F.col(c)) > w, F.struct(F.lit(c).alias("column_name"),
-                                                 F.col(c).alias("value")))
-        for c, w in widths.items()]))
-    return (df.select(*id_cols, bad.alias("_bad")).where(F.size("_bad") > 0)
-            .select(*id_cols, F.explode("_bad").alias("_b"))
-            .select(*id_cols, "_b.column_name", "_b.value"))
+def violations(df: DataFrame, widths: dict[str, int]) -> Column:
+    """Names of a row's columns that are null or hold a text longer than their width, in
+    alphabetical order. Columns without a width may be of any length."""
+    return F.array_compact(F.array(*[
+        F.when(F.col(c).isNull() | (F.length(c) > widths[c] if c in widths else F.lit(False)), F.lit(c)) for c in sorted(df.columns)]))

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and presence flags."""
+"""Join helpers: size-checked broadcast."""
 
 from __future__ import annotations
 
@@ -44,9 +44,3 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     r = head.agg(F.count(F.lit(1)).alias("n"), F.sum(_width(df)).alias("b")).first()
     fits = r["n"] <= max_rows and (r["b"] or 0) <= max_bytes
     return F.broadcast(df) if fits else df
-
-
-def with_presence(df: DataFrame, name: str) -> DataFrame:
-    """Add a literal true column, so after an outer join absence is distinguishable
-    from a null key."""
-    return df.withColumn(name, F.lit(True))

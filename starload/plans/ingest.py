@@ -119,11 +119,6 @@ STAGED_PATIENT_COLUMNS = ["file_path", "line_no", "fname", "lname", "email", "ad
                           "state", "zip_code", "file_date", "clinic"]
 
 
-def new_patients(staged: DataFrame) -> DataFrame:
-    """The patient fields of staged new-patient rows, without file date and clinic."""
-    return staged.select(*PATIENT_TEXT_COLUMNS)
-
-
 def staging_type_violations(visit_lines: DataFrame, patient_lines: DataFrame) -> DataFrame:
     """(file_path, line_no, column_name, value) for every raw field that does not fit
     its staging type (visit lines) or width (patient lines)."""

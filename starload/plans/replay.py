@@ -4,8 +4,10 @@ Loading day by day (file load, then warehouse refresh) for hundreds of days woul
 run hundreds of sequential loads. The end state depends only on the order of days,
 so it is computed set-based instead:
 
-* **Patients.** Per person key and day the day's winning line is found (latest
-  arrival, then line). A person's address fields change on a day only when the
+* **Days.** A file belongs to the date that starts its name or, if that is none, to the
+  day it arrived.
+* **Patients.** Per person key and day the day's winning line is found (as in the nightly
+  merge: file date, arrival, line). A person's address fields change on a day only when the
   winner differs from the current state ignoring case and trailing blanks; so the
   stored text on any day is the winner of the most recent *change*, found with a
   running "last change" window per patient ordered by day. Persons unknown on their
@@ -43,6 +45,11 @@ def _norm_tuple(cols: list[str]) -> Column:
     return F.struct(*[norm(c).alias(c) for c in cols])
 
 
+def drop_day(file_date: str) -> Column:
+    """The day whose load takes a staged line."""
+    return F.coalesce(P.parse_yyyymmdd(file_date), F.to_date("arrived_ts"))
+
+
 def patient_timeline(patients: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(timeline, created): the patients' address state per change day, and the day
     each new patient was created.
@@ -51,13 +58,13 @@ def patient_timeline(patients: DataFrame, staged: DataFrame) -> tuple[DataFrame,
     (plus a day-null row with the original state), carrying the state after that
     day's upsert.
     """
-    s = (staged.withColumn("day", P.parse_yyyymmdd("file_date")).where(F.col("day").isNotNull())
+    s = (staged.withColumn("day", drop_day("file_date"))
          .select("*", *[norm(c).alias(f"_k_{c}") for c in ("fname", "lname", "email")]))
     keyed = s.where(F.col("_k_fname").isNotNull() & F.col("_k_lname").isNotNull()
                     & F.col("_k_email").isNotNull())
     keys = ["_k_fname", "_k_lname", "_k_email"]
     daily = (keyed.groupBy(*keys, "day")
-             .agg(F.max(F.struct("arrived_ts", "line_no", "file_path", "fname", "lname", "email",
+             .agg(F.max(F.struct("file_date", "arrived_ts", "line_no", "file_path", "fname", "lname", "email",
                                  *ADDRESS)).alias("_w"))
              .select(*keys, "day", "_w.*"))
 
@@ -126,6 +133,12 @@ def patient_history(timeline: DataFrame, first_day) -> DataFrame:
         F.when(F.col("end_date").isNull(), 1).otherwise(0).alias("is_current"))
 
 
+def first_drop_day(staged_patients: DataFrame, staged_visits: DataFrame):
+    """The earliest day with a file of either feed."""
+    days = staged_patients.select(drop_day("file_date").alias("d")).unionByName(staged_visits.select(drop_day("visit_date").alias("d")))
+    return days.agg(F.min("d")).first()[0]
+
+
 def replay_visits(visits: DataFrame, staged_visits: DataFrame, patients: DataFrame,
                   created: DataFrame, clinics: DataFrame, doctors: DataFrame,
                   procedures: DataFrame) -> DataFrame:
@@ -161,13 +174,11 @@ def replay_daily_loads(tables, visit_lines: DataFrame, patient_lines: DataFrame)
     visits and the visit fact (against the final current versions)."""
     staged_p = ing.stage_patients(patient_lines)
     staged_v = ing.stage_visits(visit_lines)
-    first_day = staged_p.select(P.parse_yyyymmdd("file_date").alias("d")).unionByName(
-        staged_v.select(P.parse_yyyymmdd("visit_date").alias("d"))).agg(F.min("d")).first()[0]
     timeline, created = patient_timeline(tables.patients, staged_p)
     w = Window.partitionBy("patient_id").orderBy(F.col("day").desc_nulls_last())
     final_patients = (timeline.withColumn("_r", F.row_number().over(w)).where("_r = 1")
                       .select("patient_id", "fname", "lname", "email", *ADDRESS))
-    history = patient_history(timeline, first_day)
+    history = patient_history(timeline, first_drop_day(staged_p, staged_v))
     visits = replay_visits(tables.visits, staged_v, final_patients, created, tables.clinics,
                            tables.doctors, tables.procedure_catalog)
     dims = wh.first_load_dimensions(tables)

@@ -170,12 +170,12 @@ def visit_star(visits: DataFrame, dims: Dimensions, patient_versions: str = "cur
     Required: a calendar day for the visit date, a patient version (the current one,
     or with ``patient_versions='as_of_visit'`` the version valid on the visit date),
     the clinic of the code, and the procedure. A null or unknown doctor resolves to
-    the unknown member. ``carry`` names patient dimension columns to keep alongside
-    the keys (used by reports built in the same pass).
+    the unknown member. The visit's own time and clinic ID stay beside the keys, and so do
+    the patient dimension columns that ``carry`` names (for reports built in the same pass).
     """
     cal = dims.calendar
     v = visits.select(
-        F.col("visit_id").cast("bigint").alias("visit_key"),
+        F.col("visit_id").cast("bigint").alias("visit_key"), "visit_ts",
         cal.key_of_day("visit_ts").alias("date_key"),
         F.to_date("visit_ts").alias("_visit_date"),
         clinic_code_id("clinic").alias("_clinic_id"),
@@ -207,7 +207,7 @@ def visit_star(visits: DataFrame, dims: Dimensions, patient_versions: str = "cur
         F.col("patient_key").cast("int").alias("patient_key"),
         F.coalesce(F.col("doctor_key"), unknown_doctor_key(dims.doctors)).cast("int").alias("doctor_key"),
         F.col("procedure_key").cast("int").alias("procedure_key"),
-        "procedure_visit_charge", *carry)
+        "procedure_visit_charge", "visit_ts", "clinic_id", *carry)
 
 
 FACT_VISIT_COLUMNS = ["visit_key", "date_key", "clinic_key", "patient_key", "doctor_key",
@@ -297,12 +297,12 @@ FACT_SHIFT_COLUMNS = ["doctor_shift_id", "shift_date_key", "clinic_key", "shift_
                       "doctor_key", "hours_worked"]
 
 
-def fact_doctor_shifts(doctor_shifts: DataFrame, dims: Dimensions) -> DataFrame:
-    """The doctor-shift fact: date (midnight only), clinic, shift and doctor keys,
-    and hours worked on hour boundaries, wrapping overnight shifts."""
+def shift_star(doctor_shifts: DataFrame, dims: Dimensions) -> DataFrame:
+    """Shift assignments that find a calendar day (midnight only), clinic, shift and doctor:
+    the fact's columns, and the clinic, doctor, date and clock times themselves."""
     cal = dims.calendar
     s = doctor_shifts.select(
-        F.col("doctor_shift_id").cast("bigint").alias("doctor_shift_id"),
+        F.col("doctor_shift_id").cast("bigint").alias("doctor_shift_id"), "shift_date",
         cal.key_of_midnight("shift_date").alias("shift_date_key"),
         F.col("clinic_id").cast("int").alias("_clinic_id"),
         F.col("shift_id").cast("int").alias("_shift_id"),
@@ -319,7 +319,14 @@ def fact_doctor_shifts(doctor_shifts: DataFrame, dims: Dimensions) -> DataFrame:
         F.col("clinic_key").cast("int").alias("clinic_key"),
         F.col("shift_key").cast("int").alias("shift_key"),
         F.col("doctor_key").cast("int").alias("doctor_key"),
-        shift_hours("shift_start", "shift_end").alias("hours_worked"))
+        shift_hours("shift_start", "shift_end").alias("hours_worked"),
+        clinics["clinic_id"], docs["doctor_id"], "shift_date", "shift_start", "shift_end")
+
+
+def fact_doctor_shifts(doctor_shifts: DataFrame, dims: Dimensions) -> DataFrame:
+    """The doctor-shift fact: date, clinic, shift and doctor keys, and hours worked on hour
+    boundaries, wrapping overnight shifts."""
+    return shift_star(doctor_shifts, dims).select(*FACT_SHIFT_COLUMNS)
 
 
 # --- star reports -------------------------------------------------------------------

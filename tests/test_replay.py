@@ -43,10 +43,15 @@ def day_of(path):
 def simulate(root):
     patients = pq.read_table(os.path.join(root, "patients.parquet")).to_pylist()
     drops = pq.read_table(os.path.join(root, "patient_drops.parquet")).to_pylist()
-    lines = [dict(d, email=flagged(d["email"]), day=day_of(d["file_path"])) for d in drops
-             if d["file_path"].rsplit("/", 1)[-1][8:11] == "New" and day_of(d["file_path"])]
-    visit_days = {day_of(p) for p in pq.read_table(os.path.join(root, "visit_drops.parquet"))
-                  .column("file_path").to_pylist()} - {None}
+    def name(d):
+        return d["file_path"].rsplit("/", 1)[-1]
+
+    def day(d):
+        return day_of(d["file_path"]) or d["arrived_ts"].date()
+
+    lines = [dict(d, email=flagged(d["email"]), day=day(d), file_date=name(d)[:8]) for d in drops if name(d)[8:11] == "New"]
+    visits = pq.read_table(os.path.join(root, "visit_drops.parquet"), columns=["file_path", "arrived_ts"]).to_pylist()
+    visit_days = {day(d) for d in visits if name(d)[8:11] == "Vis"}
     days = sorted({ln["day"] for ln in lines})
     first = min(days + sorted(visit_days))
     rows = {p["patient_id"]: dict(p) for p in patients}
@@ -58,8 +63,8 @@ def simulate(root):
             k = (norm(ln["fname"]), norm(ln["lname"]), norm(ln["email"]))
             if None in k:
                 loose.append(ln)
-            elif k not in best or (ln["arrived_ts"], ln["line_no"], ln["file_path"]) > (
-                    best[k]["arrived_ts"], best[k]["line_no"], best[k]["file_path"]):
+            elif k not in best or (ln["file_date"], ln["arrived_ts"], ln["line_no"], ln["file_path"]) > (
+                    best[k]["file_date"], best[k]["arrived_ts"], best[k]["line_no"], best[k]["file_path"]):
                 best[k] = ln
         matched = set()
         for p in rows.values():
@@ -101,6 +106,8 @@ def test_backfill_matches_day_by_day_loads(spark, request, dataset):
     root = request.getfixturevalue(dataset)
     got = sorted(tuple(r) for r in replay.replay_daily_loads(spark, root).collect())
     assert got == simulate(root)
+    history = replay.replay_patient_history(spark, root).collect()
+    assert sorted(map(repr, map(tuple, history))) == sorted(repr(r[1:]) for r in got)
 
 
 @pytest.mark.parametrize("dataset", ["sf0001", "odd"])
