@@ -14,6 +14,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -22,7 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_TOKEN = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>")
+_TOKEN = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/>]*+)|<[!?]")
+# The rest of a tag up to its end: values in quotes may hold a ">".
+_REST = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+""")
 _NAMES = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -59,8 +62,9 @@ class Node(NamedTuple):
 
 
 def parse(page: str) -> list[Node]:
-    """The page's block elements, parents first. Unclosed and stray tags do no harm."""
-    nodes = [Node(-1, "html", "", [], [0])]
+    """The page's block elements, parents first. Unclosed and stray tags do no harm; markup that
+    never ends hides the rest of the page, as in a browser. Takes time in proportion to the page."""
+    nodes, opened = [Node(-1, "html", "", [], [0])], Counter()
     open_, text, links, at, place, length = [0], [], 0, 0, 0, len(page)
 
     def close_block() -> None:
@@ -80,10 +84,14 @@ def parse(page: str) -> list[Node]:
         if not token:
             break
         at = token.end()
-        if token[0] == "<!--":
-            end = page.find("-->", at)
-            at = length if end < 0 else end + 3
-        elif token[2]:
+        if not token[2]:
+            end = page.find("-->" if token[0] == "<!--" else ">", at)
+            at = length if end < 0 else end + (3 if token[0] == "<!--" else 1)
+        else:
+            rest = _REST.match(page, at)
+            at = rest.end() + 1
+            if at > length:
+                break
             tag, closing = token[2].lower(), bool(token[1])
             if tag in RAW and not closing:
                 end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
@@ -97,14 +105,19 @@ def parse(page: str) -> list[Node]:
                 close_block()
                 links = 0
                 if closing:
-                    match = next((i for i in range(len(open_) - 1, 0, -1) if nodes[open_[i]].tag == tag), 0)
-                    del open_[match or len(open_):]
-                elif tag not in ("html",):
+                    while opened[tag]:  # close what the element still holds, then itself
+                        last = nodes[open_.pop()].tag
+                        opened[last] -= 1
+                        if last == tag:
+                            break
+                elif tag != "html":
                     last = nodes[open_[-1]].tag
                     if len(open_) > 1 and (last in {"p", *HEADINGS} or (last == tag and tag in ENDS_WITH_SIBLING)):
+                        opened[last] -= 1
                         open_.pop()
-                    nodes.append(Node(open_[-1], tag, " ".join("".join(m) for m in _NAMES.findall(token[3])).lower(), [], [0]))
+                    nodes.append(Node(open_[-1], tag, " ".join("".join(m) for m in _NAMES.findall(rest[0])).lower(), [], [0]))
                     open_.append(len(nodes) - 1)
+                    opened[tag] += 1
             else:
                 close_block()
     close_block()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -41,3 +42,16 @@ def test_odd_pages(spark):
     assert [g["text"] for g in got][:3] == [text, "", ""]
     assert got[4]["n_chars"] == 20_000 * 16 - 1 and got[5]["text"] == "" and got[6]["text"] == text
     assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_long_odd_markup_takes_seconds():
+    model = page_text.train()
+    start = time.process_time()
+    for odd in ("<a", "<div>", "<div></p>", "<!", "<a b='", '<p x="', "</div", "=", "<a =", "id=", "&amp"):
+        page_text.main_text(odd * (1_000_000 // len(odd)), *model)
+    assert time.process_time() - start < 120
+
+
+def test_quoted_attributes_may_hold_any_character():
+    page = """<article><p title="x>y" data-z='a"b>c'>One <a title="x>y" href=/>two</a><p class=a"b>It's = "three".</article>"""
+    assert page_text.main_text(page, *page_text.train()) == "One two\nIt's = \"three\"."
