@@ -10,7 +10,8 @@ plain addresses, rewritten in spelled form where they stand.
 
 Everything that touches the texts is a Spark expression; the trees become one as well.
 Only the features of a bounded sample of proposals reach the driver, to fit the trees.
-Patterns use possessive quantifiers, so long runs of one character take linear time.
+Patterns use possessive quantifiers, and spans are placed and compared in order, so that
+neither long runs of one character nor very many spans in a text take more than their share.
 """
 
 from __future__ import annotations
@@ -37,27 +38,52 @@ PROPOSALS = {
 HINTS = {"email": "@", "phone": r"\+", "spelled_email": r"(?i)[\[(] ?at ?[\])]"}
 CONTEXT = r"(?i)(?:phone|tel|call|mobile|fax|cell|card|visa|pay|mail|contact|host|server|address)\W{0,3}(?:\w+\W{1,3})?\z"
 CONTEXT_CHARS = 24
+BLOCK = 256  # numbers folded at once
+FAR = 2**31 - 1  # behind the end of any text
 
 SAMPLE_DOCUMENTS, SAMPLE_SPANS = 20_000, 50_000  # about so many documents, at most so many proposals, fit the trees
 TREES, RATE, MIN_LEAF = 40, 0.3, 20
 PRECISION = 0.99
+SPAN = ["start", "end", "kind", "value"]
 FEATURES = ["digits", "length", "groups", "longest", "dots", "context"]
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often it uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values: Column, step, zero: int) -> Column:
+    """For each of many numbers, ``step`` folded over all before it. An array that grows by one
+    is copied each time, so long ones are folded in blocks whose own totals are folded first."""
+    def fold(numbers: Column, start: Column) -> Column:
+        state = F.struct(start.alias("now"), F.filter(F.array(F.lit(0)), lambda x: F.lit(False)).alias("before"))
+        return F.aggregate(numbers, state, lambda s, x: F.struct(
+            step(s["now"], x).alias("now"), F.concat(s["before"], F.array(s["now"])).alias("before")), lambda s: s["before"])
+
+    def fold_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda numbers: F.aggregate(numbers, F.lit(zero), step))
+        return F.flatten(F.zip_with(blocks, fold(totals, F.lit(zero)), fold))
+
+    starts = lambda v: F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(BLOCK))
+    return _let(_let(values, lambda v: F.transform(starts(v), lambda i: F.slice(v, i, BLOCK))), fold_blocks)
+
+
 def matches(text: Column, pattern: str, kind: str) -> Column:
-    """Leftmost non-overlapping matches: array<struct<start, end, kind, value>>, in code points."""
-    no_span = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("kind"), F.lit("").alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.filter(F.array(no_span), lambda s: F.lit(False)).alias("spans"))
+    """Leftmost non-overlapping matches: array<struct<start, end, kind, value, before>>, in code
+    points; ``before`` is what directly precedes a match, back to the one before it at most."""
+    no_span = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), *[F.lit("").alias(c) for c in ("kind", "value", "before")])
 
-    def add(done: Column, one: Column) -> Column:
-        start = done["at"] + F.length(one["between"])
-        end = start + F.coalesce(F.length(one["found"]), F.lit(0))
+    def span(one: Column, before: Column) -> Column:
+        start = before + F.length(one["between"])
         value = F.coalesce(one["found"], F.lit(""))  # the text after the last match has none
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), F.lit(kind).alias("kind"), value.alias("value"),
+                        F.substring(one["between"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))
 
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    spans = F.filter(F.aggregate(pairs, empty, add, lambda done: done["spans"]), lambda s: s["value"] != "")
+    size = lambda one: F.length(one["between"]) + F.coalesce(F.length(one["found"]), F.lit(0))
+    placed = _let(pairs, lambda p: F.zip_with(p, running(F.transform(p, size), lambda a, b: a + b, 0), span))
+    spans = F.filter(placed, lambda s: s["value"] != "")
     return F.when(text.rlike(HINTS[kind]), spans).otherwise(F.filter(F.array(no_span), lambda s: F.lit(False))) if kind in HINTS else spans
 
 
@@ -82,15 +108,14 @@ def is_valid(span: Column) -> Column:
             .when(span["kind"] == "phone", n.between(9, 15)).otherwise(True))
 
 
-def _with_features(text: Column, spans: Column) -> Column:
+def _with_features(spans: Column) -> Column:
     def describe(s: Column) -> Column:
         groups = F.regexp_extract_all(s["value"], F.lit("[0-9]+"), F.lit(0))
-        before = F.substring(text, F.greatest(s["start"] + 1 - CONTEXT_CHARS, F.lit(1)), F.least(s["start"], F.lit(CONTEXT_CHARS)))
         return F.struct(
             s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["value"].alias("value"),
             F.length(_digits(s["value"])).alias("digits"), F.length(s["value"]).alias("length"), F.size(groups).alias("groups"),
             F.array_max(F.transform(groups, F.length)).alias("longest"),
-            F.length(F.regexp_replace(s["value"], r"[^.]", "")).alias("dots"), before.rlike(CONTEXT).cast("int").alias("context"))
+            F.length(F.regexp_replace(s["value"], r"[^.]", "")).alias("dots"), s["before"].rlike(CONTEXT).cast("int").alias("context"))
     return F.transform(spans, describe)
 
 
@@ -99,7 +124,7 @@ def _spelled(emails: Column) -> Column:
     def rewrite(s: Column) -> Column:
         value = F.concat_ws(" [at] ", F.substring_index(s["value"], "@", 1),
                             F.regexp_replace(F.substring_index(s["value"], "@", -1), r"\.", " [dot] "))
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("spelled_email").alias("kind"), value.alias("value"))
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("spelled_email").alias("kind"), value.alias("value"), s["before"].alias("before"))
     return F.filter(F.transform(emails, rewrite), lambda s: s["value"].rlike(rf"\A(?:{PROPOSALS['spelled_email']})\z"))
 
 
@@ -110,15 +135,37 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     The result is written and reread: it is all that later steps need of the texts, which
     are so read once.
     """
+    plain = lambda s: F.struct(*[s[f].alias(f) for f in SPAN])
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = text.select("*", *[matches(F.col("text"), p, k).alias(k) for k, p in {**PATTERNS, **PROPOSALS}.items()])
-    return materialize(found.select("doc_id", F.concat(*[F.filter(k, is_valid) for k in PATTERNS]).alias("base"),
-                                    _with_features(F.col("text"), F.concat(*PROPOSALS)).alias("proposed"),
-                                    _with_features(F.col("text"), _spelled(F.col("email"))).alias("examples")), "spans")
+    return materialize(found.select("doc_id", F.transform(F.concat(*[F.filter(k, is_valid) for k in PATTERNS]), plain).alias("base"),
+                                    _with_features(F.concat(*PROPOSALS)).alias("proposed"),
+                                    _with_features(_spelled(F.col("email"))).alias("examples")), "spans")
+
+
+def _against_base(proposed: Column, base: Column, reach: int) -> Column:
+    """Each proposal as ``p``, by start, with the latest end (``end_before``) of the base spans that
+    start up to ``reach`` after it, and the earliest start (``start_after``) of all later ones."""
+    none = F.get(F.filter(proposed, lambda p: F.lit(False)), F.lit(0))
+    marked = _let(none, lambda none: F.transform(base, lambda b: F.struct(
+        (b["start"] - reach).alias("at"), F.lit(0).alias("which"), b["end"].alias("end"), none.alias("p"))))
+    ranked = F.array_sort(F.concat(marked, F.transform(proposed, lambda p: F.struct(
+        p["start"].alias("at"), F.lit(1).alias("which"), F.lit(0).alias("end"), p.alias("p")))))
+
+    def compare(ranked: Column) -> Column:
+        ends = running(F.transform(ranked, lambda r: r["end"]), lambda a, b: F.greatest(a, b), -1)
+        starts = F.transform(F.reverse(ranked), lambda r: F.when(r["which"] == 0, r["at"] + reach).otherwise(FAR))
+        both = F.arrays_zip(ranked.alias("r"), ends.alias("end_before"), F.reverse(running(starts, lambda a, b: F.least(a, b), FAR)).alias("start_after"))
+        return F.transform(F.filter(both, lambda x: x["r"]["which"] == 1), lambda x: F.struct(
+            x["r"]["p"].alias("p"), x["end_before"].alias("end_before"), x["start_after"].alias("start_after")))
+
+    return _let(ranked, compare)
 
 
 def _apart(proposed: Column, base: Column) -> Column:
-    return F.filter(proposed, lambda p: ~F.exists(base, lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"])))
+    """Proposals that no base span overlaps."""
+    free = F.filter(_against_base(proposed, base, 0), lambda x: (x["end_before"] <= x["p"]["start"]) & (x["start_after"] >= x["p"]["end"]))
+    return F.when(F.size(base) == 0, proposed).otherwise(F.transform(free, lambda x: x["p"]))
 
 
 class Trees:
@@ -189,10 +236,9 @@ def fit_trees(candidates: DataFrame) -> Trees:
         kind = F.when(p["kind"] == "number", 0).otherwise(1)
         return F.struct(*[p[f].alias(f) for f in FEATURES], kind.alias("which"), confirmed.cast("int").alias("confirmed"))
 
-    def in_base(p: Column) -> Column:
-        return F.exists("base", lambda b: (b["start"] <= p["start"] + 1) & (p["end"] <= b["end"] + 1))
-
-    numbers = F.transform(F.filter("proposed", lambda p: p["kind"] == "number"), lambda p: describe(p, in_base(p)))
+    # A base span may leave out a bracket or sign at either end of a number.
+    numbers = F.transform(_against_base(F.filter("proposed", lambda p: p["kind"] == "number"), F.col("base"), 1),
+                          lambda x: describe(x["p"], x["p"]["end"] <= x["end_before"] + 1))
     spelled = F.transform("examples", lambda p: describe(p, F.lit(True)))
     known = hashed_sample(candidates, SAMPLE_DOCUMENTS).select(F.explode(F.concat(numbers, spelled)).alias("p"))
     rows = np.array([tuple(r) for r in known.select("p.*").limit(SAMPLE_SPANS).collect()], dtype=float).reshape(-1, len(FEATURES) + 2)
@@ -211,7 +257,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     trees = fit_trees(candidates)
     likely = F.filter(_apart(F.col("proposed"), F.col("base")), trees.accept)
     return candidates.select("doc_id", "base", F.transform(
-        likely, lambda s: F.struct(*[s[f].alias(f) for f in ("start", "end", "kind", "value")])).alias("added"))
+        likely, lambda s: F.struct(*[s[f].alias(f) for f in SPAN])).alias("added"))
 
 
 def span_list(spans: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from starload.llm import personal_data
 
@@ -35,6 +36,7 @@ def test_base_spans_equal_plain_python(spark):
             "😀é", " ", ".", "-", "_d@e.f-g.h", "007.08.9.255", "0", "12", "tel ", "\n", "word", "%", "+"]
     texts = ["".join(r.choices(bits, k=r.randint(1, 12))) for _ in range(1500)]
     texts += [None, "", "a" * 3_000, "1" * 3_000, "a@b" + ".c" * 3_000, "1 " * 3_000, "+1" + "(" * 3_000]
+    texts += ["a@b.c 12 34 5.6.7.8 " * 600]  # more spans than one block holds
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, email int").repartition(8)
     for row in personal_data.find_personal_data(docs).collect():
         base = expected(texts[row["doc_id"]])
@@ -65,3 +67,10 @@ def test_spelled_addresses_are_added(spark):
     for doc in [*range(1000, 1030), 2000]:
         assert [a["kind"] for a in found[doc]["added"]] == ["spelled_email"]
     assert not found[2001]["added"]
+
+
+def test_a_text_full_of_numbers_takes_seconds(spark):
+    docs = spark.createDataFrame([(1, "12 34 56, " * 20_000), (2, "1.2.3.4, " * 20_000)], "doc_id long, text string").repartition(2)
+    start = time.monotonic()
+    found = {r["doc_id"]: (len(r["base"]), len(r["added"])) for r in personal_data.find_personal_data(docs).collect()}
+    assert found[2][0] == 20_000 and time.monotonic() - start < 120
