@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
-from starload.llm.words import WHITE_SPACE, chunks, gram_hashes, mix, word_hashes
+from starload.llm.words import WHITE_SPACE, chunks, frugal, gram_hashes, mix, word_hashes
 from starload.sources.snapshot import materialize
 
 SHINGLE_WORDS = 5
@@ -39,6 +39,7 @@ SKETCH, SKETCH_SHARED = 32, 6  # hashes kept, and how many of them another docum
 PARTS_PER_DIFFERENCE = 1.3
 CENTRES = (0, 0x5DEECE66D)  # for each round, the order of equally good centres
 SETS_AT_ONCE = 500
+PARITY_LONGS = 8  # 64-bit words of a set's parity bits
 
 SKETCHES = "doc_id long, n_shingles long, digest long, check long, sketch array<long>"
 
@@ -91,6 +92,13 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(column) for column in zip(*out, strict=True))
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """Bits that each shingle of a set flips. Two sets differ in at least as many shingles as
+    their bits differ in places, as shingles that both have flip the same bits."""
+    odd = np.bincount((hashes % np.uint64(64 * PARITY_LONGS)).astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
 def _longs(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
@@ -116,7 +124,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, SETS_AT_ONCE):
             some = batch.slice(at, SETS_AT_ONCE)
-            yield pa.RecordBatch.from_arrays([some["doc_id"], _lists([s for _, s in shingle_sets(some["text"])])], names=["doc", "shingles"])
+            sets = [s for _, s in shingle_sets(some["text"])]
+            yield pa.RecordBatch.from_arrays([some["doc_id"], _lists(sets), _lists([parity(s) for s in sets])], names=["doc", "shingles", "parity"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +166,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _buckets(sets: DataFrame) -> DataFrame:
     """(signature, doc, odd) of signatures that several sets share, without those a set may
     drop. ``odd`` counts the set's signatures that no other set has."""
-    signed = sets.mapInArrow(_sign, "doc long, signature long, band int, parts int, spare int")
+    signed = sets.select("doc", "shingles").mapInArrow(frugal(_sign), "doc long, signature long, band int, parts int, spare int")
     times = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     own = Window.partitionBy("doc", "band")
     return (signed.join(times, "signature")
@@ -167,12 +176,12 @@ def _buckets(sets: DataFrame) -> DataFrame:
 
 
 def _shared_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(doc, size, shared): a set's shingles and those among them that another of ``docs`` has."""
-    sizes = materialize(docs.join(sets, "doc").select("doc", F.size("shingles").alias("size"), "shingles"), "mixed")
+    """(doc, size, parity, shared): a set's shingles and how many of them another of ``docs`` has."""
+    sizes = materialize(docs.join(sets, "doc").select("doc", F.size("shingles").alias("size"), "shingles", "parity"), "mixed")
     each = sizes.select("doc", F.explode("shingles").alias("shingle"))
     several = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
     shared = each.join(several, "shingle").groupBy("doc").agg(F.count(F.lit(1)).alias("shared"))
-    return materialize(sizes.select("doc", "size").join(shared, "doc"), "shared")
+    return materialize(sizes.select("doc", "size", "parity").join(shared, "doc"), "shared")
 
 
 def _mixed(members: DataFrame) -> DataFrame:
@@ -213,11 +222,15 @@ def _components(sets: DataFrame) -> DataFrame:
     known = left.join(_shared_shingles(left.select("doc").distinct(), sets), "doc")
     smallest = known.groupBy("signature").agg(F.min("size").alias("smallest"))
     able = known.join(smallest, "signature").where("9 * shared >= 4 * (size + greatest(smallest, 0.8 * size))")
-    rest = materialize(_mixed(able.select("signature", "doc", "mine", "size", "shared")), "rest")
+    rest = materialize(_mixed(able.select("signature", "doc", "mine", "size", "shared", "parity")), "rest")
     strays = rest.where("mine <> main").select("signature", F.col("doc").alias("other"), F.col("mine").alias("theirs"),
-                                               F.col("size").alias("other_size"), F.col("shared").alias("other_shared"))
+                                               F.col("size").alias("other_size"), F.col("shared").alias("other_shared"),
+                                               F.col("parity").alias("other_parity"))
+    # Linked sets differ in a ninth of their shingles at most, and in no fewer than their parities do.
+    differences = " + ".join(f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(PARITY_LONGS))
     return merged(rest.join(strays, "signature").where(
-        "mine <> theirs and (mine = main or doc < other) and 9 * least(shared, other_shared) >= 4 * (size + other_size)"))
+        "mine <> theirs and (mine = main or doc < other) and 9 * least(shared, other_shared) >= 4 * (size + other_size) "
+        f"and 9 * ({differences}) <= size + other_size"))
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -231,14 +244,14 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    sketched = materialize(docs.mapInArrow(_sketches, SKETCHES), "sketches")
+    sketched = materialize(docs.mapInArrow(frugal(_sketches), SKETCHES), "sketches")
     equal = ["digest", "check", "n_shingles"]
     filled = sketched.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(filled.groupBy(*equal).agg(F.min("doc_id").alias("doc")), "classes")
     firsts = filled.join(classes.select("doc", *equal), equal).where("doc_id = doc").select("doc", "n_shingles", "sketch")
     possible = materialize(_possible(firsts), "possible")
     sets = materialize(docs.join(possible, docs["doc_id"] == possible["doc"]).select("doc_id", "text")
-                       .mapInArrow(_sets, "doc long, shingles array<long>"), "shingles")
+                       .mapInArrow(frugal(_sets), "doc long, shingles array<long>, parity array<long>"), "shingles")
     named = classes.join(_components(sets), "doc", "left").select(*equal, F.coalesce("component", "doc").alias("component"))
     return sketched.join(named, equal, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from starload.llm.sampling import hashed_sample
-from starload.llm.words import LOWER_ASCII, PUNCTUATION, chunks, word_hashes
+from starload.llm.words import LOWER_ASCII, PUNCTUATION, chunks, frugal, word_hashes
 from starload.sources.snapshot import materialize
 
 # Look-alike characters and the letters they stand for.
@@ -243,7 +243,7 @@ def fit(labelled: DataFrame, language: np.ndarray) -> Model:
     p1 = (F.col("n1") + 0.5) / (toxic + 1)
     p0 = (F.col("n0") + 0.5) / (clean + 1)
     surely = (p1 - p0) / F.sqrt(p1 * (1 - p1 / 2) / (toxic + 1) + p0 / (clean + 1))
-    counts = (sample.mapInArrow(spell, "word long, toxic int").groupBy("word")
+    counts = (sample.mapInArrow(frugal(spell, _reader), "word long, toxic int").groupBy("word")
               .agg(F.sum("toxic").alias("n1"), F.sum(1 - F.col("toxic")).alias("n0"))
               .where((F.col("n1") >= MIN_TOXIC) & (p1 >= MIN_LIFT * p0) & (surely >= MIN_Z))
               .select("word", F.log(p1 / p0).alias("weight")).orderBy(F.desc("weight"), "word").limit(LEXICON).collect())
@@ -259,7 +259,7 @@ def fit(labelled: DataFrame, language: np.ndarray) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array(_evidence(unfitted.value, batch["text"])), batch["toxic"]],
                                              names=["evidence", "toxic"])
 
-    table = sample.mapInArrow(weigh, "evidence double, toxic int").toArrow()
+    table = sample.mapInArrow(frugal(weigh, _reader), "evidence double, toxic int").toArrow()
     x, y = table["evidence"].to_numpy(), table["toxic"].to_numpy()
     x = np.stack([x, np.ones(len(x))], axis=1)
     line = np.array([0.0, model.offset])
@@ -285,7 +285,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             value = 1 / (1 + np.exp(-(fitted.slope * _evidence(fitted, batch["text"]) + fitted.offset)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value)], names=[*batch.schema.names, "toxicity"])
 
-    return docs.mapInArrow(weigh, schema)
+    return docs.mapInArrow(frugal(weigh, _reader), schema)
 
 
 def in_held_out_fold(doc_id):

@@ -6,7 +6,8 @@ numpy over the column's bytes, a few megabytes at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,20 @@ WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
+def frugal(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], *caches) -> Callable:
+    """A task that, when its rows are done, empties ``caches`` and gives freed memory back to
+    the machine: Python processes live on, and later stages need it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        for cache in caches:
+            cache.cache_clear()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+            trim(0)
+
+    return run
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit result (a bijection)."""
     h = h ^ (h >> np.uint64(30))

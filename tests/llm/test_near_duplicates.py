@@ -115,3 +115,13 @@ def test_components_of_paths_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(2, 40)] + [(50, 50), (60, 61), (61, 60)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert got == {i: 100 for i in range(100, 161)} | {i: 1 for i in range(1, 40)} | {60: 60, 61: 60}
+
+
+def test_parities_never_differ_in_more_places_than_sets():
+    rng = np.random.default_rng(4)
+    for size in (1, 30, 400, 5_000):
+        one = rng.integers(0, 1 << 63, size, np.uint64)
+        other = np.concatenate([one[size // 10:], rng.integers(0, 1 << 63, size // 20, np.uint64)])
+        apart = sum(int(x).bit_count() for x in near_duplicates.parity(one) ^ near_duplicates.parity(other))
+        assert apart <= size // 10 + size // 20
+        assert not (near_duplicates.parity(one) ^ near_duplicates.parity(one[::-1])).any()
