@@ -34,12 +34,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.llm.sampling import hashed_sample
+from starload.llm.words import frugal
 
 END_ID = 0
 BLOCK_BYTES = 1 << 20  # compressed bytes after which a block is closed
 BATCH = 64  # documents tokenised at once
 WORD_ENDS = re.compile(r"(?<=[!-~])(?= [!-~])")
-KNOWN_WORDS, LONG_WORD = 1_000_000, 40  # words remembered by a Python process, and their longest
+KNOWN_WORDS, LONG_WORD = 500_000, 40  # words remembered by a Python process, and their longest
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 # The dictionary is trained on about this many documents, of at most so many characters
@@ -55,9 +56,7 @@ def _tokenizer(definition: str):
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer
+    return Tokenizer.from_str(definition)
 
 
 def _id_type(definition: str) -> str:
@@ -115,16 +114,20 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str,
-                      order_by: list[str | Column] | None = None) -> None:
+                      order_by: list[str | Column] | None = None, special_tokens: bool = True) -> None:
     """Tokenise ``docs`` (doc_id, text) into a new token folder ``path``.
 
-    Documents follow ``order_by`` (by default ascending doc_id). A null text counts as
+    Documents follow ``order_by`` (by default ascending doc_id). The name of a special token
+    in a text becomes that token, or ordinary text without ``special_tokens``. A null text counts as
     empty and holds only the end ID; repeated IDs are kept as separate documents; an
     empty table gives a folder without blocks; other columns are ignored.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
-        shared = spark.sparkContext.broadcast(f.read())
+        definition = f.read()
+    if not special_tokens:
+        definition = json.dumps(json.loads(definition) | {"added_tokens": []})
+    shared = spark.sparkContext.broadcast(definition)
     data = train_dictionary(docs, shared.value)
     digest = hashlib.sha256(data).hexdigest()
     kind = _id_type(shared.value)
@@ -161,7 +164,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str,
 
     order = order_by or [F.col("doc_id").asc_nulls_first()]
     ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    ordered.mapInArrow(pack, BLOCKS).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(frugal(pack), BLOCKS).write.parquet(f"{path}/blocks")
     spark.createDataFrame([(digest, data, kind)], "sha256 string, data binary, id_type string").coalesce(1) \
         .write.parquet(f"{path}/dictionary")
 

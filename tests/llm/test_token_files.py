@@ -14,9 +14,9 @@ from starload.session import new_work_dir
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def expected(rows):
+def expected(rows, special_tokens=True):
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
     out, start = [], 0
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -57,6 +57,12 @@ def test_empty_and_tiny_tables(spark):
     assert [tuple(r) for r in token_files.read_token_files(spark, written(spark, [(5, None)])).collect()] == expected([(5, None)])
 
 
+def test_names_of_special_tokens_can_be_ordinary_text(spark):
+    rows = [(1, "a <|endoftext|> b"), (2, "<|endoftext|>c")]
+    got = token_files.read_token_files(spark, written(spark, rows, special_tokens=False)).orderBy("start").collect()
+    assert [tuple(r) for r in got] == expected(rows, special_tokens=False) != expected(rows)
+
+
 def test_stored_order_follows_order_by(spark):
     got = token_files.read_token_files(spark, written(spark, [(1, "c"), (2, "a"), (3, "b")], order_by=["text"]))
     assert [r["doc_id"] for r in got.orderBy("start").collect()] == [2, 3, 1]
