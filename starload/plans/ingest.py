@@ -242,16 +242,16 @@ def duplicate_visit_lines(lines: DataFrame) -> DataFrame:
                     F.col("_first.line_no").alias("first_line")))
 
 
-def _person_key(prefix: str = "_k") -> list[Column]:
+def person_key(prefix: str = "_k") -> list[Column]:
     return [norm(c).alias(f"{prefix}_{c}") for c in ("fname", "lname", "email")]
 
 
-def _key_present(prefix: str = "_k") -> Column:
+def key_present(prefix: str = "_k") -> Column:
     return (F.col(f"{prefix}_fname").isNotNull() & F.col(f"{prefix}_lname").isNotNull()
             & F.col(f"{prefix}_email").isNotNull())
 
 
-def _winner_struct() -> Column:
+def winner_struct() -> Column:
     """Orders repeated lines of one person: latest file date, arrival, line number."""
     return F.struct("file_date", "arrived_ts", "line_no", "file_path", "fname", "lname",
                     "email", "address", "city", "state", "zip_code")
@@ -259,9 +259,9 @@ def _winner_struct() -> Column:
 
 def repeated_new_patients(staged: DataFrame) -> DataFrame:
     """Persons (name and e-mail, normalised) sent more than once, with the winning line."""
-    s = staged.select("*", *_person_key()).where(_key_present())
+    s = staged.select("*", *person_key()).where(key_present())
     g = s.groupBy("_k_fname", "_k_lname", "_k_email").agg(
-        F.count(F.lit(1)).alias("lines"), F.max(_winner_struct()).alias("_w"))
+        F.count(F.lit(1)).alias("lines"), F.max(winner_struct()).alias("_w"))
     return g.where(F.col("lines") > 1).select(
         F.col("_w.file_path").alias("win_path"), F.col("_w.line_no").alias("win_line"), "lines",
         F.col("_w.fname").alias("fname"), F.col("_w.lname").alias("lname"),
@@ -283,13 +283,13 @@ def upsert_patients(patients: DataFrame, staged: DataFrame) -> DataFrame:
     city, state and zip when any differs; unmatched winners, and every null-key line
     on its own, are inserted with new patient IDs after the current maximum.
     """
-    s = staged.select("*", *_person_key())
-    best = (s.where(_key_present()).groupBy("_k_fname", "_k_lname", "_k_email")
-            .agg(F.max(_winner_struct()).alias("_w"))
+    s = staged.select("*", *person_key())
+    best = (s.where(key_present()).groupBy("_k_fname", "_k_lname", "_k_email")
+            .agg(F.max(winner_struct()).alias("_w"))
             .select("_k_fname", "_k_lname", "_k_email", "_w.*"))
-    loose = s.where(~_key_present()).select(*best.columns)
+    loose = s.where(~key_present()).select(*best.columns)
 
-    p = patients.select(*PATIENT_COLUMNS, *_person_key("_p"))
+    p = patients.select(*PATIENT_COLUMNS, *person_key("_p"))
     b = best.select(*[F.col(c).alias(f"_s_{c}") for c in best.columns])
     j = p.join(b, (p["_p_fname"] == b["_s__k_fname"]) & (p["_p_lname"] == b["_s__k_lname"])
                & (p["_p_email"] == b["_s__k_email"]), "left")
@@ -303,7 +303,7 @@ def upsert_patients(patients: DataFrame, staged: DataFrame) -> DataFrame:
         .alias(c) for c in PATIENT_COLUMNS])
     # A patient row may match one winner only, so the merge keeps the row count;
     # winners that matched no patient are inserted below.
-    keys_p = p.where(_key_present("_p")).select(
+    keys_p = p.where(key_present("_p")).select(
         F.col("_p_fname").alias("_k_fname"), F.col("_p_lname").alias("_k_lname"),
         F.col("_p_email").alias("_k_email")).distinct()
     fresh = best.join(keys_p, ["_k_fname", "_k_lname", "_k_email"], "left_anti") \

@@ -8,7 +8,7 @@ written snapshot back also cuts the lineage, which freezes generated keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starload.session import new_work_dir
 
@@ -26,3 +26,20 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under a fresh folder of the shared checkpoint root and read it back."""
     return write_snapshot(df, new_work_dir(df.sparkSession, label))
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = file_system(spark, path)
+    return bool(fs.exists(p))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder in ascending order; none if it doesn't exist."""
+    fs, p = file_system(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
