@@ -67,11 +67,11 @@ def file_inventory(*line_tables: DataFrame) -> DataFrame:
 
 # --- staging -------------------------------------------------------------------------------
 
-def stage_visits(lines: DataFrame) -> DataFrame:
+def stage_visits(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed staging rows for routed visit lines; unparsable fields become null.
 
     Besides the staging columns the frame keeps ``arrived_ts``, which orders
-    repeated lines later on.
+    repeated lines later on, and the raw columns that ``carry`` names.
     """
     v = routed(lines, "visits")
     date_text = file_date_text("file_path")
@@ -84,7 +84,7 @@ def stage_visits(lines: DataFrame) -> DataFrame:
         P.parse_charge("charge_text").alias("charge"),
         F.when(date_text.rlike(P.DATE8_PATTERN), date_text.cast("int")).alias("visit_date"),
         parent_dir("file_path").alias("clinic"),
-        "arrived_ts")
+        "arrived_ts", *carry)
 
 
 STAGED_VISIT_COLUMNS = ["file_path", "line_no", "visit_time", "patient", "doctor", "procedure",
@@ -161,8 +161,9 @@ DROP_REASONS = ("bad_date", "bad_time", "unknown_clinic", "unknown_patient", "un
 
 
 def classify_visits(staged: DataFrame, clinics: DataFrame, patients: DataFrame,
-                    doctors: DataFrame, procedures: DataFrame) -> DataFrame:
-    """Staged visit lines with their resolution and the first reason they fail (or null).
+                    doctors: DataFrame, procedures: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Staged visit lines with their resolution and the first reason they fail (or null),
+    plus the staged columns that ``carry`` names.
 
     Lookups are left joins that add a presence flag: the clinic by normalised city,
     and the patient, doctor and procedure by ID. The patient table grows with the
@@ -195,7 +196,7 @@ def classify_visits(staged: DataFrame, clinics: DataFrame, patients: DataFrame,
         F.col("doctor").cast("int").alias("doctor_id"),
         F.col("procedure").cast("int").alias("procedure_id"),
         F.col("charge").try_cast("decimal(19,4)").alias("charge"),
-        reason.alias("reason"))
+        reason.alias("reason"), *carry)
 
 
 RESOLVED_COLUMNS = ["file_path", "line_no", "visit_ts", "clinic", "patient_id", "doctor_id",
