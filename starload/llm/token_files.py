@@ -39,7 +39,7 @@ from starload.llm.words import frugal
 END_ID = 0
 BLOCK_BYTES = 1 << 20  # compressed bytes after which a block is closed
 BATCH = 64  # documents tokenised at once
-WORD_ENDS = re.compile(r"(?<=[!-~])(?= [!-~])")
+NEXT_WORD, SPACED = re.compile(r" (?=\S)"), re.compile(r"\s")
 KNOWN_WORDS, LONG_WORD = 500_000, 40  # words remembered by a Python process, and their longest
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
@@ -63,40 +63,72 @@ def _id_type(definition: str) -> str:
     return "<u2" if _tokenizer(definition).get_vocab_size() <= 1 << 16 else "<u4"
 
 
-@lru_cache(maxsize=2)
-def _known_words(definition: str) -> dict[str, bytes] | None:
-    """Serialised IDs of words met so far, or None if words can't be encoded one by one.
+def _encoded(texts: list[str], definition: str, kind: str) -> list[bytes]:
+    return [np.array(e.ids, dtype=kind).tobytes() for e in _tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)]
+
+
+class WordIds:
+    """Serialised IDs of the words met so far.
 
-    A byte-level tokenizer that splits by its standard pattern never joins what lies on
-    both sides of a space between two printable characters.
+    A byte-level tokenizer that splits by its standard pattern never joins what lies on both
+    sides of a space before a visible character, so each word is encoded once, with that space.
+    A text's first word has none; it is kept under a name that starts with a space. Texts that
+    hold the name of a special token are encoded whole.
     """
-    settings = json.loads(definition)
-    splits = settings["pre_tokenizer"] or {}
-    alone = (splits.get("type") == "ByteLevel" and splits.get("use_regex") and not splits.get("add_prefix_space")
-             and not settings["normalizer"] and all(t["special"] for t in settings["added_tokens"]))
-    return {} if alone else None
 
+    def __init__(self, definition: str):
+        settings = json.loads(definition)
+        splits = settings["pre_tokenizer"] or {}
+        self.definition, self.kind = definition, _id_type(definition)
+        self.special = [t["content"] for t in settings["added_tokens"]]
+        self.line_end = _encoded(["\n"], definition, self.kind)[0]
+        self.by_word = bool(splits.get("type") == "ByteLevel" and splits.get("use_regex") and not splits.get("add_prefix_space")
+                            and not settings["normalizer"] and len(self.line_end) == np.dtype(self.kind).itemsize)
+        self.known = {" ": b""}
+
+    def _learn(self, words: list[str]) -> None:
+        """Words without white space inside are encoded as the lines of one text."""
+        lines, others = [], []
+        for word in words:
+            (others if SPACED.search(word, 1) else lines).append(word)
+        written = [w[1:] if w[0] == " " else f" {w}" for w in lines]
+        data = _encoded(["\n".join(written)], self.definition, self.kind)[0]
+        size = len(self.line_end)
+        ends = size * np.flatnonzero(np.frombuffer(data, self.kind) == np.frombuffer(self.line_end, self.kind)[0])
+        begins = [0, *(ends + size).tolist()]
+        if lines:
+            self.known.update(zip(lines, map(data.__getitem__, map(slice, begins, [*ends.tolist(), len(data)])), strict=True))
+        written = [w[1:] if w[0] == " " else f" {w}" for w in others]
+        self.known.update(zip(others, _encoded(written, self.definition, self.kind), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [not self.by_word or any(name in t for name in self.special) for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {" ": b""}
+        words = [NEXT_WORD.split(t) for t, w in zip(texts, whole, strict=True) if not w]
+        for w in words:
+            w[0] = f" {w[0]}"
+        new = list(set(chain.from_iterable(words)).difference(self.known))
+        if new:
+            self._learn(new)
+        by_word = (b"".join(map(self.known.__getitem__, w)) for w in words)
+        at_once = iter(_encoded([t for t, w in zip(texts, whole, strict=True) if w], self.definition, self.kind))
+        out = [next(at_once if w else by_word) for w in whole]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.known[word]
+        return out
 
-def _encoded(texts: list[str], definition: str, kind: str) -> list[bytes]:
-    return [np.array(e.ids, dtype=kind).tobytes() for e in _tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)]
+
+@lru_cache(maxsize=2)
+def _known_words(definition: str) -> WordIds:
+    return WordIds(definition)
 
 
 def _serialised(texts: list[str | None], definition: str, kind: str) -> list[bytes]:
-    """The ID array of every text, end ID included; each word is encoded when first met."""
-    texts, end = [t or "" for t in texts], np.array([END_ID], dtype=kind).tobytes()
-    known = _known_words(definition)
-    if known is None:
-        return [ids + end for ids in _encoded(texts, definition, kind)]
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    words = [WORD_ENDS.split(t) for t in texts]
-    new = list(set(chain.from_iterable(words)).difference(known))
-    known.update(zip(new, _encoded(new, definition, kind), strict=True))
-    out = [b"".join(map(known.__getitem__, w)) + end for w in words]
-    for word in new:
-        if len(word) > LONG_WORD:
-            del known[word]
-    return out
+    """The ID array of every text, end ID included."""
+    end = np.array([END_ID], dtype=kind).tobytes()
+    return [ids + end for ids in _known_words(definition).encode([t or "" for t in texts])]
 
 
 def train_dictionary(docs: DataFrame, definition: str) -> bytes:
