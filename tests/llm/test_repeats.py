@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 from starload.llm import repeats
 
@@ -48,3 +49,17 @@ def test_empty_table_and_null_ids(spark):
     rows = [(None, "z" * 80), (4, "z" * 80), (9, "z" * 80)]
     got = repeats.remove_repeats(spark.createDataFrame(rows, schema)).collect()
     assert sorted((x["doc_id"] or 0, x["n_removed"]) for x in got) == [(0, 0), (4, 0), (9, 80)]
+
+
+def test_shuffle_files_are_deleted_once_spans_are_found(spark):
+    """On a large corpus these files together would take several times the space of the texts."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    passage = "A passage made up for this test, longer than fifty bytes. "
+    docs = spark.createDataFrame([(i, f"{i} {passage * 2}{i}") for i in range(50)], "doc_id long, text string").repartition(4)
+    before = files()
+    repeats.repeated_spans(docs)
+    deadline = time.time() + 20  # files are deleted in the background
+    while files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not files() - before
