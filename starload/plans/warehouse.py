@@ -231,7 +231,7 @@ def fact_visits(visits: DataFrame, dims: Dimensions, patient_versions: str = "cu
     joined = star.join(ids, star["visit_key"] == ids["_vid"])
     return joined.select(
         "visit_key", "date_key", F.col("_cid").alias("clinic_key"),
-        F.col("patient_id").cast("int").alias("patient_key"),
+        F.col("patient_id").cast("bigint").alias("patient_key"),
         F.coalesce(F.col("doctor_id"), unknown_doctor_key(dims.doctors)).cast("int").alias("doctor_key"),
         F.col("procedure_id").cast("int").alias("procedure_key"), "procedure_visit_charge")
 
