@@ -24,3 +24,9 @@ def test_large_patient_ids_are_kept(spark, sf0001):
     large, small = legacy_fact(with_large_ids(t))[0], legacy_fact(t)[0]
     assert sorted(map(tuple, large.selectExpr("visit_key", f"patient_key - {SHIFT}").collect())) \
         == sorted(map(tuple, small.select("visit_key", "patient_key").collect()))
+
+
+def test_the_report_has_visits_of_patients_with_large_ids(spark, sf0001):
+    t = Tables(spark, sf0001)
+    large, small = (wh.report_patient_visits(*legacy_fact(tables), compat=True).collect() for tables in (with_large_ids(t), t))
+    assert small and sorted(map(repr, large)) == sorted(map(repr, small))
