@@ -237,3 +237,22 @@ def test_a_missing_checkpoint_folder_is_local_or_an_error():
     assert checkpoint_root(one) == checkpoint_root(one)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(session("yarn"))
+
+
+def test_left_lookup_spreads_frequent_and_missing_keys(spark):
+    from starload.operators.lookup import left_lookup
+    # Made-up lines: half of them of one key, a quarter without a key, the others of keys 100 to 299.
+    lines = spark.range(800).selectExpr("id AS line", "CASE WHEN id % 4 < 2 THEN 7 WHEN id % 4 = 3 THEN id div 4 + 100 END AS ref")
+    table = spark.createDataFrame([(7, "a"), (101, "b"), (101, "c"), (None, "d"), (-1, "e")], "key bigint, name string")
+    want = lines.join(table, lines["ref"] == table["key"], "left")
+    got = left_lookup(lines, "ref", table, "key", ["line"], max_rows=2)
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        per_task = left_lookup(lines, "ref", table, "key", ["line"], max_rows=2).groupBy(F.spark_partition_id()).count()
+        assert max(r["count"] for r in per_task.collect()) < 400
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
