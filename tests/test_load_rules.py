@@ -70,3 +70,9 @@ def test_tables_are_plain_scans_and_shift_reports_never_read_patients(spark, sf0
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan(Tables(spark, sf0001).visits)
     assert "patients.parquet" not in plan(warehouse.report_doctor_shifts(spark, sf0001))
+
+
+def test_repeated_lines_are_dealt_before_they_are_sorted(spark, sf0001):
+    from starload.jobs import ingest as jobs
+    plan = jobs.duplicate_visit_lines(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "Exchange hashpartitioning" in plan[plan.rindex("SortAggregate"):]
