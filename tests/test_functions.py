@@ -142,3 +142,20 @@ def test_read_lines_numbers_small_and_large_files_alike(spark, tmp_path, monkeyp
     assert read() == want
     monkeypatch.setattr(drops, "WHOLE_FILE_MAX_BYTES", 0)
     assert read() == want
+
+
+def test_landed_lines_are_read_in_groups_of_folders(spark, tmp_path):
+    from starload.sources import drops
+    # Made-up drop files: beside folders, in folders with special characters, and hidden.
+    names = ["x.csv", "a/1.csv", "a/2.csv", "a/note.txt", "b [1]/1.csv", "b [1]/c=3/1.csv", "b [1]/c=3/2.csv", "_d/1.csv", "e {1}*/d/1.csv"]
+    for name in names:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text("Time\n0930\n")
+    root = str(tmp_path / "in")
+    want = sorted(r[0] for r in drops.read_lines(spark, root, relative_to=root).select("file_path").collect())
+    assert len(want) == 7
+    assert len(drops.folder_groups(spark, root, max_files=2)) > 2
+    got = drops.land_lines(spark, root, str(tmp_path / "out"), root, max_files=2)
+    assert sorted(r[0] for r in got.select("file_path").collect()) == want
+    (tmp_path / "empty").mkdir()
+    assert drops.land_lines(spark, str(tmp_path / "empty"), str(tmp_path / "none")).isEmpty()
