@@ -36,10 +36,10 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows and
     ``max_bytes`` bytes.
 
-    A larger table is returned unchanged and joins by shuffle (adaptive
-    execution may still broadcast it if its runtime size turns out small).
+    A larger table joins by shuffle: a file of numbers is so small that Spark would take
+    millions of rows for a small table and send them to every task.
     """
-    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df.hint("merge")
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:

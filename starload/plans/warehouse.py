@@ -377,7 +377,7 @@ def _natural_to_surrogate(fact: DataFrame, dims: Dimensions) -> DataFrame:
                                                          "procedure_id")]
     out = fact
     for key, dim, id_col in pairs:
-        m = dim.select(F.col(id_col).cast("bigint").alias("_nat"), F.col(key).alias("_sur"))
+        m = small_side(dim.select(F.col(id_col).cast("bigint").alias("_nat"), F.col(key).alias("_sur")))
         out = (out.join(m, out[key].cast("bigint") == m["_nat"], "inner")
                .drop(key, "_nat").withColumnRenamed("_sur", key))
     return out
