@@ -30,6 +30,15 @@ def _num_partitions(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+# Rows that one task sorts or joins at once; more rows take more tasks.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(df: DataFrame, rows: int) -> int:
+    """Tasks over which to deal so many rows, so that a task's memory doesn't grow with the table."""
+    return max(_num_partitions(df), -(-rows // ROWS_PER_TASK))
+
+
 def assign_keys(df: DataFrame, order_by: list[str | Column], key_col: str,
                 start: int | Column = 0, num_partitions: int | None = None,
                 landed: bool = False) -> DataFrame:
@@ -49,7 +58,7 @@ def assign_keys(df: DataFrame, order_by: list[str | Column], key_col: str,
         # Proven small: one bounded task numbers every row, no repartitioning needed.
         return df.withColumn(key_col, (start_col + F.row_number().over(Window.orderBy(*order)))
                              .cast("bigint"))
-    n = num_partitions or _num_partitions(df)
+    n = num_partitions or tasks_for(df, df.count())
     checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from starload.operators.keys import tasks_for
+
 # Lookup tables at or below this many rows and this many bytes (their values'
 # measured width) are broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -62,7 +64,8 @@ def left_lookup(df: DataFrame, key: str, table: DataFrame, table_key: str, row_i
     A small table is broadcast. A larger one joins by shuffle, which would bring all rows of one
     key to one task: rows of a frequent key or of none are dealt over ``PARTS`` parts by their
     ``row_id``, and the table's rows of the frequent keys are repeated for each part. Which keys
-    count as frequent changes only how the work is shared, never the result.
+    count as frequent changes only how the work is shared, never the result. The number of tasks
+    follows the number of rows.
     """
     if is_small(table, max_rows):
         return df.join(F.broadcast(table), df[key] == table[table_key], "left")
@@ -74,5 +77,6 @@ def left_lookup(df: DataFrame, key: str, table: DataFrame, table_key: str, row_i
     repeated = table.withColumn("_table_part", F.explode(parts))
     # Its file size would let a table of numbers pass as small and be broadcast whole.
     repeated = repeated.hint("shuffle_hash")
+    dealt = dealt.repartition(tasks_for(df, df.count()), key, "_part")
     return dealt.join(repeated, (dealt[key] == repeated[table_key]) & (dealt["_part"] == repeated["_table_part"]),
                       "left").drop("_part", "_table_part")
