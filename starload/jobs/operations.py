@@ -65,7 +65,7 @@ def clinic_day_revisions(spark: SparkSession, root: str) -> DataFrame:
     """How clinics' days changed after their first load, to explain restated reports."""
     t = Tables(spark, root)
     lines = ing.classify_visits(ing.stage_visits(t.visit_drops), t.clinics, t.patients, t.doctors, t.procedure_catalog)
-    return ops.clinic_day_revisions(ing.resolved_visits(lines))
+    return ops.clinic_day_revisions(materialize(ing.resolved_visits(lines), "resolved_visits"))
 
 
 CLINIC_DAY_REVISIONS_SQL = f"""

@@ -76,7 +76,7 @@ def clinic_day_revisions(resolved: DataFrame) -> DataFrame:
     line arrives; the next nightly load takes it. One row per clinic, visit date and load date
     with the revision's number, the visits it adds, and all visits and charges up to then.
     """
-    first = resolved.groupBy(*ing.VISIT_KEY).agg(F.min(F.struct("arrived_ts", "file_path", "line_no", "charge")).alias("line"))
+    first = ing.first_lines(resolved).select("visit.*", "line")
     since_load = F.col("line.arrived_ts") - F.make_dt_interval(hours=F.lit(LOAD_HOUR))
     # An arrival on the stroke of the load is still taken, hence the last microsecond.
     load_date = F.date_add(F.to_date(since_load - F.expr("interval 1 microsecond")), 1)
