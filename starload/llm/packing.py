@@ -15,6 +15,7 @@ Sequences with equal gaps are handled as one run, and so are pieces of equal len
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.llm.word_parts import visible_parts
 from starload.operators.lookup import small_side
 from starload.sources.snapshot import materialize
 
@@ -50,10 +52,16 @@ def _tokenizer(definition: str):
 
 class WordEncoder:
     """IDs of texts as little-endian 32-bit integers, for a tokenizer that drops white space
-    and never joins what stands on both sides of a space: each word is encoded once."""
+    and never joins what stands on both sides of a space: each word is encoded once. If it keeps
+    letters apart from punctuation too, so is each of the two. Texts that hold the name of a
+    special token are split at spaces only."""
 
     def __init__(self, definition: str):
         self.tokenizer, self.known = _tokenizer(definition), {"": b""}
+        self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
+        cut = self.tokenizer.pre_tokenizer
+        self.by_part = bool(cut) and all([part for part, _ in cut.pre_tokenize_str(f"ab{p}cd")] == ["ab", *p.strip(), "cd"]
+                                         for p in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~\t\n\v\f\r")
         between = self._encode([BETWEEN])[0]
         word_by_word = np.array_equal(self._encode([f"a {BETWEEN} a  b"])[0], np.concatenate(self._encode(["a", BETWEEN, "a", "b"])))
         self.between = int(between[0]) if len(between) == 1 and word_by_word else None
@@ -75,7 +83,7 @@ class WordEncoder:
             return [ids.tobytes() for ids in self._encode(texts)]
         if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
-        words = [t.split(" ") for t in texts]
+        words = [visible_parts(t) if self.by_part and not any(name in t for name in self.special) else t.split(" ") for t in texts]
         new = list(set(chain.from_iterable(words)).difference(self.known))
         if new:
             self._learn(new)
