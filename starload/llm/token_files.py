@@ -20,7 +20,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,13 +33,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.llm.sampling import hashed_sample
+from starload.llm.word_parts import spaced_parts
 from starload.llm.words import frugal
 
 END_ID = 0
 BLOCK_BYTES = 1 << 20  # compressed bytes after which a block is closed
 BATCH = 64  # documents tokenised at once
-NEXT_WORD, SPACED = re.compile(r" (?=\S)"), re.compile(r"\s")
-KNOWN_WORDS, LONG_WORD = 500_000, 40  # words remembered by a Python process, and their longest
+KNOWN_WORDS, LONG_WORD = 1_000_000, 40  # words remembered by a Python process, and their longest
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 # The dictionary is trained on about this many documents, of at most so many characters
@@ -70,10 +69,9 @@ def _encoded(texts: list[str], definition: str, kind: str) -> list[bytes]:
 class WordIds:
     """Serialised IDs of the words met so far.
 
-    A byte-level tokenizer that splits by its standard pattern never joins what lies on both
-    sides of a space before a visible character, so each word is encoded once, with that space.
-    A text's first word has none; it is kept under a name that starts with a space. Texts that
-    hold the name of a special token are encoded whole.
+    A byte-level tokenizer that splits by its standard pattern never joins a word to the space
+    after it or to the punctuation around it, so each is encoded once, with the space before it.
+    Texts that hold the name of a special token are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -84,30 +82,24 @@ class WordIds:
         self.line_end = _encoded(["\n"], definition, self.kind)[0]
         self.by_word = bool(splits.get("type") == "ByteLevel" and splits.get("use_regex") and not splits.get("add_prefix_space")
                             and not settings["normalizer"] and len(self.line_end) == np.dtype(self.kind).itemsize)
-        self.known = {" ": b""}
+        self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        """Words without white space inside are encoded as the lines of one text."""
-        lines, others = [], []
-        for word in words:
-            (others if SPACED.search(word, 1) else lines).append(word)
-        written = [w[1:] if w[0] == " " else f" {w}" for w in lines]
-        data = _encoded(["\n".join(written)], self.definition, self.kind)[0]
+        """Words are encoded as the lines of one text, white space alone."""
+        lines, spaces = [w for w in words if not w.isspace()], [w for w in words if w.isspace()]
+        data = _encoded(["\n".join(lines)], self.definition, self.kind)[0]
         size = len(self.line_end)
         ends = size * np.flatnonzero(np.frombuffer(data, self.kind) == np.frombuffer(self.line_end, self.kind)[0])
         begins = [0, *(ends + size).tolist()]
         if lines:
             self.known.update(zip(lines, map(data.__getitem__, map(slice, begins, [*ends.tolist(), len(data)])), strict=True))
-        written = [w[1:] if w[0] == " " else f" {w}" for w in others]
-        self.known.update(zip(others, _encoded(written, self.definition, self.kind), strict=True))
+        self.known.update(zip(spaces, _encoded(spaces, self.definition, self.kind), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [not self.by_word or any(name in t for name in self.special) for t in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known = {" ": b""}
-        words = [NEXT_WORD.split(t) for t, w in zip(texts, whole, strict=True) if not w]
-        for w in words:
-            w[0] = f" {w[0]}"
+            self.known = {}
+        words = [spaced_parts(t) for t, w in zip(texts, whole, strict=True) if not w]
         new = list(set(chain.from_iterable(words)).difference(self.known))
         if new:
             self._learn(new)
