@@ -34,8 +34,10 @@ from pyspark.sql import functions as F
 from starload.functions import parse as P
 from starload.functions.text import norm
 from starload.operators.keys import assign_keys, max_key
+from starload.operators.lookup import small_side
 from starload.plans import ingest as ing
 from starload.plans import warehouse as wh
+from starload.sources.snapshot import materialize
 
 ADDRESS = ["address", "city", "state", "zip_code"]
 TRACKED = ["patient_full_name", "patient_city", "patient_state", "patient_zip_code"]
@@ -67,6 +69,7 @@ def patient_timeline(patients: DataFrame, staged: DataFrame) -> tuple[DataFrame,
              .agg(F.max(F.struct("file_date", "arrived_ts", "line_no", "file_path", "fname", "lname", "email",
                                  *ADDRESS)).alias("_w"))
              .select(*keys, "day", "_w.*"))
+    daily = materialize(daily, "daily_winners")  # read by the new persons and by the later changes
 
     p = patients.select("patient_id", "fname", "lname", "email", *ADDRESS,
                         *[norm(c).alias(f"_k_{c}") for c in ("fname", "lname", "email")])
@@ -145,14 +148,11 @@ def replay_visits(visits: DataFrame, staged_visits: DataFrame, patients: DataFra
     """Visits after loading every day in order: a line is loaded on its own day or, if
     later, on the day its patient is created; the earliest line of an unknown key is
     inserted."""
-    classified = ing.classify_visits(staged_visits, clinics, patients, doctors, procedures)
-    day = P.parse_yyyymmdd(F.col("visit_date"))
-    late = created.withColumnRenamed("patient_id", "_pid")
-    c = (classified.join(staged_visits.select("file_path", "line_no", day.alias("_day")),
-                         ["file_path", "line_no"])
+    classified = ing.classify_visits(staged_visits, clinics, patients, doctors, procedures, ("visit_date",))
+    late = small_side(created.withColumnRenamed("patient_id", "_pid"))
+    c = (classified.where(F.col("reason").isNull())
          .join(late, F.col("patient_id") == F.col("_pid"), "left")
-         .where(F.col("reason").isNull())
-         .withColumn("_day", F.greatest("_day", "created_day")))
+         .withColumn("_day", F.greatest(P.parse_yyyymmdd("visit_date"), "created_day")))
     resolved = c.select(*ing.RESOLVED_COLUMNS, "arrived_ts", "_day")
     first = (resolved.groupBy(*ing.VISIT_KEY)
              .agg(F.min(F.struct("_day", "arrived_ts", "file_path", "line_no", "charge")).alias("_f"))
@@ -174,10 +174,11 @@ def replay_daily_loads(tables, visit_lines: DataFrame, patient_lines: DataFrame)
     visits and the visit fact (against the final current versions)."""
     staged_p = ing.stage_patients(patient_lines)
     staged_v = ing.stage_visits(visit_lines)
-    timeline, created = patient_timeline(tables.patients, staged_p)
+    timeline, created = (materialize(t, "patient_days") for t in patient_timeline(tables.patients, staged_p))
     w = Window.partitionBy("patient_id").orderBy(F.col("day").desc_nulls_last())
     final_patients = (timeline.withColumn("_r", F.row_number().over(w)).where("_r = 1")
                       .select("patient_id", "fname", "lname", "email", *ADDRESS))
+    final_patients = materialize(final_patients, "final_patients")
     history = patient_history(timeline, first_drop_day(staged_p, staged_v))
     visits = replay_visits(tables.visits, staged_v, final_patients, created, tables.clinics,
                            tables.doctors, tables.procedure_catalog)

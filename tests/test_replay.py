@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from starload.jobs import replay
+from starload.operators.keys import assign_keys
 from starload.plans import ingest
+from starload.plans import replay as plan
 from starload.plans.replay import replay_daily_loads
 from starload.sources.tables import Tables
 
@@ -119,3 +121,17 @@ def test_backfill_has_the_visits_of_one_load_of_all_files(spark, request, datase
     replayed = replay_daily_loads(t, t.visit_drops, t.patient_drops)["visits"].drop("visit_id")
     assert replayed.exceptAll(loaded).count() == 0
     assert loaded.exceptAll(replayed).count() == 0
+
+
+def test_visit_lines_are_not_joined_to_themselves(spark, sf0001, monkeypatch):
+    plans = {}
+
+    def numbered(df, order_by, key_col, *rest):
+        plans[key_col] = df._jdf.queryExecution().optimizedPlan().toString()
+        return assign_keys(df, order_by, key_col, *rest)
+
+    monkeypatch.setattr(plan, "assign_keys", numbered)
+    t = Tables(spark, sf0001)
+    replay_daily_loads(t, t.visit_drops, t.patient_drops)
+    reads = [line for line in plans["visit_id"].splitlines() if "Relation" in line and "procedure_ref" in line]
+    assert len(reads) == 1
